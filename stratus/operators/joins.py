@@ -1,0 +1,22 @@
+"""Joins against small relations whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A small side up to this many rows is broadcast; a larger one goes through a shuffle join,
+# where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only after counting it.
+
+    ``small`` should be cheap to count (staged or aggregated). Broadcasting keeps the rows of
+    a hot key on ``big``'s side where they are, instead of sending them to one task.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

@@ -158,8 +158,10 @@ SELECT run_id, count(*) AS requests,
 FROM archive_responses GROUP BY run_id
 """
 
-# The checks of a landed document, in the order they are applied.
-DOCUMENT_CHECKS = """
+# The checks of a landed document, in the order they are applied, over any relation with
+# the columns of the archive table.
+def document_checks_sql(source: str = "archive_responses") -> str:
+    return """
 checked AS (
   SELECT *,
     CASE
@@ -179,7 +181,7 @@ checked AS (
             AND json_array_length(doc, '$.hourly.time') = json_array_length(doc, '$.hourly.wind_speed_10m')) THEN 'unequal_length'
       WHEN coalesce(list_bool_or(list_transform(json_extract(doc, '$.hourly.time[*]'),
              lambda x: json_type(x) <> 'VARCHAR'
-                  OR NOT regexp_full_match(x ->> '$', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+                  OR NOT regexp_full_match(x ->> '$', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
                   OR try_strptime(x ->> '$', '%Y-%m-%dT%H:%M') IS NULL)), false) THEN 'bad_time'
       WHEN coalesce(list_bool_or(list_transform(
              list_concat(json_extract(doc, '$.hourly.temperature_2m[*]'),
@@ -189,8 +191,11 @@ checked AS (
              lambda x: json_type(x) NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'))), false) THEN 'bad_measure'
     END AS reason
   FROM (SELECT *, CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS doc
-        FROM archive_responses))
-"""
+        FROM {source}))
+""".format(source=source)
+
+
+DOCUMENT_CHECKS = document_checks_sql()
 
 VALIDATE_DOCUMENTS_SQL = "WITH " + DOCUMENT_CHECKS + """
 SELECT response_id, run_id, city_code, reason FROM checked WHERE reason IS NOT NULL
