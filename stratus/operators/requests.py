@@ -172,3 +172,14 @@ def freshness_lag(cities: DataFrame, curated: DataFrame, as_of) -> DataFrame:
         F.timestamp_diff("HOUR", F.col("max_ts"), at).cast("bigint").alias("lag_hours"),
         "last_valued_ts",
     )
+
+
+def misnamed_answers(responses: DataFrame) -> DataFrame:
+    """Successful answers stored under a name that is not a landing document name (such as
+    ``<code>.json``): cleansing skips them, so they are listed for renaming and replay,
+    with the name they would need."""
+    skipped = successful_responses(responses).where(~is_landing_file("file_name"))
+    return skipped.select(
+        "response_id", "run_id", "city_code", "file_name",
+        F.concat("city_code", F.lit("_raw.json")).alias("expected_name"),
+    )

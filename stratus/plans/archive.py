@@ -90,6 +90,11 @@ def freshness_lag(spark: SparkSession, tables_dir: str,
     return ops.freshness_lag(city_registry(spark, tables_dir), curated_hourly(spark, tables_dir), as_of)
 
 
+def misnamed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful answers that cleansing skips because of their file name."""
+    return ops.misnamed_answers(archive_responses(spark, tables_dir))
+
+
 def export_curated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated table with its key time as canonical text."""
     curated = curated_hourly(spark, tables_dir)
@@ -247,3 +252,8 @@ SELECT city_code, strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS ts_text,
        latitude, longitude, temperature, humidity, precipitation, wind_speed
 FROM curated_hourly
 """
+
+MISNAMED_ANSWERS_SQL = f"""
+SELECT response_id, run_id, city_code, file_name, city_code || '_raw.json' AS expected_name
+FROM archive_responses WHERE {_OK} AND NOT ends_with(file_name, '_raw.json')
+"""

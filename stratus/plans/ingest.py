@@ -222,3 +222,15 @@ FROM cleansed_readings
 """
 
 CLEANSED_CSV_SQL = "SELECT * FROM cleansed_readings"
+
+# With a recorded archive the first round fetches everything a city has, so the marks move in
+# round 1 only and round 2 confirms them.
+CATCHUP_UNTIL_CURRENT_SQL = """
+WITH before AS (SELECT city_code, max(timestamp) AS max_ts FROM curated_hourly GROUP BY 1),
+after AS (SELECT city_code, max(timestamp) AS max_ts FROM (""" + RUN_CATCHUP_SQL + """) GROUP BY 1)
+SELECT r.city_code, b.max_ts AS start_mark, a.max_ts AS final_mark,
+       CAST(CASE WHEN b.max_ts IS NOT DISTINCT FROM a.max_ts THEN 0 ELSE 1 END AS INTEGER) AS rounds_moved
+FROM city_registry r
+LEFT JOIN before b ON b.city_code = r.city_code
+LEFT JOIN after a ON a.city_code = r.city_code
+"""
