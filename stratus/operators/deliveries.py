@@ -30,9 +30,9 @@ def dedup_keep_last(rows: DataFrame, order: list[str] = CLEANSED_ARRIVAL, keep:
     """
     extra = [c for c in (keep or []) if c not in CURATED_COLUMNS]
     carried = VALUE_COLUMNS + extra
-    latest = _normalized(rows).groupBy(*KEY).agg(
-        F.max_by(F.struct(*carried), _arrival(order)).alias("_w")
-    )
+    # The maximum of (arrival, values) is the latest row: rows equal in arrival are copies.
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in carried])
+    latest = _normalized(rows).groupBy(*KEY).agg(F.max(packed).alias("_w"))
     return latest.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in carried])
 
 

@@ -77,7 +77,10 @@ def _reason(status: str, payload: str) -> Column:
 def with_validation(responses: DataFrame, status: str = "status", payload: str = "payload") -> DataFrame:
     """Parse each answer and add ``reason``: NULL for a valid document, else the first failing
     check of :data:`REASONS`. The parses stay on the frame for :func:`flatten_documents`."""
-    return parse_documents(responses, payload).withColumn("reason", _reason(status, payload))
+    parsed = parse_documents(responses, payload)
+    # The reason is produced by a one-element generator: filters on it are not pushed below
+    # it, so the parses are computed once per row instead of once per reference.
+    return parsed.select("*", F.explode(F.array(_reason(status, payload))).alias("reason"))
 
 
 def validate_documents(responses: DataFrame) -> DataFrame:
