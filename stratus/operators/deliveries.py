@@ -156,3 +156,11 @@ def null_overwrite_audit(curated: DataFrame, batch: DataFrame) -> DataFrame:
     ])
     exploded = joined.select(*KEY, F.explode(F.filter(lost, lambda x: x.isNotNull())).alias("_l"))
     return exploded.select(*KEY, "_l.measure", "_l.old_value")
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack batches by column name; a column missing from a batch is filled with NULL."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

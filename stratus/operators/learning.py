@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import epoch_seconds
+from stratus.session import shared_dir
 
 log = logging.getLogger("stratus.learning")
 HOUR = 3600
@@ -85,6 +86,7 @@ def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     sends the ``k`` centers to the tasks; only ``k`` rows of statistics come back.
     """
     spark = curated.sparkSession
+    shared_dir(spark)
     feats = monthly_profiles(curated).checkpoint(eager=True)
     n = feats.count()
     schema = "city_code string, features array<double>, cluster int, dist double"
@@ -169,7 +171,7 @@ def next_hour_temperature_forecast(curated: DataFrame, cutoff, model_path: str)
     (and those of repeating the previous hour) are returned and written next to it."""
     at = F.lit(cutoff).cast("timestamp_ntz")
     data = temperature_features(curated).where(F.col("temperature").isNotNull() & F.col("prev1").isNotNull())
-    data = data.withColumn("change", F.col("temperature") - F.col("prev1"))
+    data = _staged(data.withColumn("change", F.col("temperature") - F.col("prev1")), f"{model_path}-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=TEMPERATURE_FEATURES, outputCol="x"),
         LinearRegression(featuresCol="x", labelCol="change", predictionCol="predicted_change",
@@ -257,6 +259,7 @@ def rain_next_hour_classifier(curated: DataFrame, cutoff, model_path: str) -> Fo
     recent = (F.col("_r_30d") + PRIOR_HOURS * overall) / (F.col("_n_30d") + PRIOR_HOURS)
     recent = F.least(F.greatest(recent, F.lit(1e-4)), F.lit(1 - 1e-4))
     data = data.withColumn("offset", F.log(recent / (1 - recent))).withColumn("y", F.col("label").cast("double"))
+    data = _staged(data, f"{model_path}-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RAIN_FEATURES, outputCol="x"),
         GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="x", labelCol="y",
@@ -280,6 +283,13 @@ def rain_next_hour_classifier(curated: DataFrame, cutoff, model_path: str) -> Fo
     return ForecastResult(predictions, metrics)
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write the feature table once and read it back: the solvers pass over it many times,
+    and the window features behind it are not recomputed on each pass."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _write_metrics(spark: SparkSession, model_path: str, metrics: dict) -> None:
     log.info("model %s metrics %s", model_path, json.dumps(metrics))
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode("overwrite").text(

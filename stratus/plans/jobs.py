@@ -93,7 +93,7 @@ def run_cleanse(spark: SparkSession, landed: DataFrame, cleansed_dir: str, quara
 def run_load(curated: CuratedTable, batch: DataFrame, order: list[str]) -> int:
     """Upsert a batch of hourly rows into curated, the latest arrival per key winning;
     returns the number of distinct batch keys."""
-    return curated.merge(batch, order).batch_keys
+    return curated.merge(batch, order, stage=False).batch_keys
 
 
 def upsert_landed(curated: CuratedTable, landed: DataFrame) -> tuple[int, DataFrame]:
@@ -148,7 +148,7 @@ def run_catchup(spark: SparkSession, cities: DataFrame, curated: CuratedTable, t
     per_city = per_key.groupBy("city_code").agg(F.count(F.lit(1)).alias("rows_upserted"))
     per_city = _stage(spark, per_city.rollup("city_code").agg(F.sum("rows_upserted").alias("rows_upserted")),
                       f"{work_dir}/upserted_per_city")
-    keys = curated.merge(batch, LANDED_ARRIVAL).batch_keys
+    keys = curated.merge(batch, LANDED_ARRIVAL, stage=False).batch_keys
     log.info("catch-up run %s upserted %d keys", landing_run, keys)
     return CatchupResult(plan, keys, per_city, rejected)
 

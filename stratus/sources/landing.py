@@ -50,3 +50,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 path_exists = _exists
+
+
+def read_document_files(spark: SparkSession, folder: str, pattern: str = "*_raw.json") -> DataFrame:
+    """A folder of one-document-per-file landing files (``<city_code>_raw.json``), as answers.
+
+    Each file becomes one answer row: its whole text as the payload, its decoded file name,
+    HTTP 200, a response id derived from its path and its modification time as the run (a
+    later file wins a key). Files not matching ``pattern`` are not read. The documents are
+    parsed later, by validation, like any landed answer.
+    """
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
+    files = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    modified = F.col("_metadata.file_modification_time")
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.unix_micros(modified).alias("run_id"),
+        F.replace(F.regexp_replace(name, r"\.json$", ""), F.lit("_raw"), F.lit("")).alias("city_code"),
+        name.alias("file_name"),
+        F.lit(None).cast("date").alias("start_date"),
+        F.lit(None).cast("date").alias("end_date"),
+        F.lit(200).alias("status"),
+        F.lit(None).cast("string").alias("error"),
+        F.col("value").alias("payload"),
+        modified.cast("timestamp_ntz").alias("fetched_at"),
+    )

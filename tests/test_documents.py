@@ -132,3 +132,18 @@ def test_city_code_can_come_from_the_request(spark):
     df = spark.createDataFrame([answer(1, json.dumps(BASE), file_name="x.json", city="Tokyo")], RESPONSE_SCHEMA)
     rows, _ = rows_from_landing(df, city_from="city_code")
     assert {r[0] for r in rows.select("city_code").collect()} == {"Tokyo"}
+
+
+def test_folder_of_per_city_files(spark, scratch):
+    import os
+
+    from stratus.sources.landing import read_document_files
+
+    for name in ("Ha_Noi_raw.json", "São Paulo_raw.json", "other.json"):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            json.dump(BASE, fh, indent=2)
+    answers = read_document_files(spark, scratch)
+    rows, rejected = rows_from_landing(answers)
+    assert rejected.count() == 0
+    assert sorted({r[0] for r in rows.select("city_code").collect()}) == ["Ha_Noi", "São Paulo"]
+    assert rows.count() == 6
