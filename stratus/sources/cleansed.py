@@ -58,6 +58,8 @@ def scan_cleansed(spark: SparkSession, cleansed_dir: str, schema: T.StructType,
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         .option("pathGlobFilter", suffix).load(cleansed_dir).select("path")
     )
-    read = df.select(F.col("_metadata.file_path").alias("path")).distinct()
+    # The scan reports file paths URI-encoded; the listing gives them plain.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    read = df.select(decoded.alias("path")).distinct()
     unread = files.join(read, "path", "left_anti")
     return CleansedScan(rows, unread)

@@ -70,3 +70,20 @@ def test_garbage_in_curated_raises(spark, scratch):
         fh.write(b"not parquet at all")
     with pytest.raises(Exception):
         table.read().count()
+
+
+def test_ensured_table_reads_as_empty(spark, scratch):
+    table = CuratedTable(spark, os.path.join(scratch, "curated"), os.path.join(scratch, "w")).ensure()
+    assert table.exists() and table.read().count() == 0 and len(table.read().columns) == 8
+
+
+def test_partition_names_with_accents_and_spaces_are_not_reported(spark, scratch):
+    from stratus.sources.cleansed import write_cleansed
+
+    folder = os.path.join(scratch, "cleansed")
+    frame = _cleansed_frame("float64")
+    frame["city_code"] = ["São Paulo", "New York"]
+    write_cleansed(spark.createDataFrame(frame).select(*[f.name for f in CLEANSED_SCHEMA.fields]), folder)
+    scan = scan_cleansed(spark, folder, CLEANSED_SCHEMA)
+    assert scan.unread_files.count() == 0
+    assert sorted(r[0] for r in scan.rows.select("city_code").collect()) == ["New York", "São Paulo"]
