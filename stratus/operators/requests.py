@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.config import HISTORY_START, HOURLY_VARIABLES, MEASURES, REQUEST_TIMEZONE
 from stratus.functions import city_code_from_file, is_landing_file, resume_date
-from stratus.operators.documents import is_ok_answer, validate_documents
+from stratus.operators.documents import is_ok_answer, validate_documents, with_validation
 
 
 def _as_date(value) -> F.Column:
@@ -183,3 +183,16 @@ def misnamed_answers(responses: DataFrame) -> DataFrame:
         "response_id", "run_id", "city_code", "file_name",
         F.concat("city_code", F.lit("_raw.json")).alias("expected_name"),
     )
+
+
+def landing_run_report(responses: DataFrame) -> DataFrame:
+    """Per ingest run: answers received, documents that would flatten and those rejected,
+    and the hourly rows the valid documents hold."""
+    checked = with_validation(responses)
+    valid = F.col("reason").isNull()
+    return checked.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.count(F.when(valid, 1)).alias("valid_documents"),
+        F.count(F.when(~valid, 1)).alias("rejected_documents"),
+        F.coalesce(F.sum(F.when(valid, F.size("_doc.hourly.time"))), F.lit(0)).cast("bigint").alias("hourly_rows"),
+    )

@@ -95,6 +95,11 @@ def misnamed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.misnamed_answers(archive_responses(spark, tables_dir))
 
 
+def landing_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers, valid and rejected documents, and hourly rows per ingest run."""
+    return ops.landing_run_report(archive_responses(spark, tables_dir))
+
+
 def export_curated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated table with its key time as canonical text."""
     curated = curated_hourly(spark, tables_dir)
@@ -257,3 +262,12 @@ MISNAMED_ANSWERS_SQL = f"""
 SELECT response_id, run_id, city_code, file_name, city_code || '_raw.json' AS expected_name
 FROM archive_responses WHERE {_OK} AND NOT ends_with(file_name, '_raw.json')
 """
+
+LANDING_RUN_REPORT_SQL = "WITH " + DOCUMENT_CHECKS + """
+SELECT run_id, count(*) AS answers,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_documents,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_documents,
+       CAST(coalesce(sum(json_array_length(doc, '$.hourly.time')) FILTER (WHERE reason IS NULL), 0) AS BIGINT)
+         AS hourly_rows
+FROM checked GROUP BY run_id
+"""

@@ -101,6 +101,12 @@ def catchup_until_current(spark: SparkSession, tables_dir: str, as_of: dt.date =
                                       f"{run}/landing", f"{run}/work", first_run=1, as_of=as_of)
 
 
+def catchup_dry_run(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    """What a catch-up of every configured city would change, without writing."""
+    return jobs.catchup_dry_run(city_registry(spark, tables_dir), curated_hourly(spark, tables_dir),
+                                RecordedArchive(archive_responses(spark, tables_dir)), as_of)
+
+
 def scan_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleansed row with the fixed schema, NaN read as NULL."""
     result = scan(spark, table_path(tables_dir, "cleansed_readings"), CLEANSED_SCHEMA, partitioned=False)
@@ -234,3 +240,17 @@ FROM city_registry r
 LEFT JOIN before b ON b.city_code = r.city_code
 LEFT JOIN after a ON a.city_code = r.city_code
 """
+
+_SAME_VALUES = """c.latitude IS NOT DISTINCT FROM b.latitude AND c.longitude IS NOT DISTINCT FROM b.longitude AND c.temperature IS NOT DISTINCT FROM b.temperature AND c.humidity IS NOT DISTINCT FROM b.humidity AND c.precipitation IS NOT DISTINCT FROM b.precipitation AND c.wind_speed IS NOT DISTINCT FROM b.wind_speed"""
+
+CATCHUP_DRY_RUN_SQL = RUN_CATCHUP_SQL[:RUN_CATCHUP_SQL.index("SELECT * FROM curated_hourly c")] + """
+SELECT r.city_code, p.start_date, DATE '2027-01-08' AS end_date,
+       count(b.city_code) FILTER (WHERE c.city_code IS NULL) AS inserted,
+       count(b.city_code) FILTER (WHERE c.city_code IS NOT NULL AND NOT (""" + _SAME_VALUES + """)) AS changed,
+       count(b.city_code) FILTER (WHERE c.city_code IS NOT NULL AND (""" + _SAME_VALUES + """)) AS unchanged
+FROM city_registry r JOIN plan p ON p.city_code = r.city_code
+LEFT JOIN latest b ON b.city_code = r.city_code
+LEFT JOIN curated_hourly c ON c.city_code = b.city_code AND c.timestamp = b.timestamp
+WHERE p.start_date < DATE '2027-01-08'
+GROUP BY r.city_code, p.start_date
+"""

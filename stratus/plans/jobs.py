@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.config import HISTORY_START, LANDED_ARRIVAL
 from stratus.functions import city_code_from_file, is_landing_file
-from stratus.operators.deliveries import dedup_keep_last
+from stratus.operators.deliveries import dedup_keep_last, upsert_change_report
 from stratus.operators.documents import flatten_documents, landed_documents, rows_from_landing, with_validation
 from stratus.operators.joins import join_small
 from stratus.operators.requests import backfill_requests, catchup_plan, city_watermarks, successful_responses
@@ -153,6 +153,26 @@ def run_catchup(spark: SparkSession, cities: DataFrame, curated: CuratedTable, t
     return CatchupResult(plan, keys, per_city, rejected)
 
 
+def catchup_dry_run(cities: DataFrame, curated: DataFrame, transport, as_of: dt.date | None = None,
+                    run_id: int = 0) -> DataFrame:
+    """What a catch-up would do, without landing or writing anything: per planned city, its
+    requested days and how many keys it would insert, replace with new values, or replace
+    unchanged. Cities already current are not listed."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    plan = catchup_plan(cities, curated, as_of)
+    answers = successful_responses(fetch_history(plan, transport, run_id))
+    rows, _ = rows_from_landing(answers, city_from="city_code")
+    ranges = plan.select("city_code", F.col("start_date").alias("_from"), F.col("end_date").alias("_to"))
+    day = F.to_date("timestamp")
+    dated = rows.join(ranges, "city_code").where((day >= F.col("_from")) & (day <= F.col("_to")))
+    report = upsert_change_report(curated, dedup_keep_last(dated, order=LANDED_ARRIVAL))
+    zero = F.lit(0).cast("bigint")
+    return plan.select("city_code", "start_date", "end_date").join(report, "city_code", "left").select(
+        "city_code", "start_date", "end_date",
+        *[F.coalesce(c, zero).alias(c) for c in ("inserted", "changed", "unchanged")],
+    )
+
+
 def catchup_until_current(spark: SparkSession, cities: DataFrame, curated: CuratedTable, transport,
                           landing_dir: str, work_dir: str, first_run: int, as_of: dt.date | None = None,
                           max_rounds: int = 50) -> DataFrame:
