@@ -5,8 +5,10 @@ from stratus.functions.columns import (
     epoch_hours,
     epoch_seconds,
     format_figure,
+    is_document_time,
     is_landing_file,
     nan_to_null,
+    ntz_literal,
     parse_document_time,
     resume_date,
     timestamp_text,
@@ -17,8 +19,10 @@ __all__ = [
     "epoch_hours",
     "epoch_seconds",
     "format_figure",
+    "is_document_time",
     "is_landing_file",
     "nan_to_null",
+    "ntz_literal",
     "parse_document_time",
     "resume_date",
     "timestamp_text",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratus.config import LANDING_SUFFIX, TIME_FORMAT
+from stratus.config import LANDING_SUFFIX, TIME_FORMAT, TIME_PATTERN
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -32,9 +32,23 @@ def city_code_from_file(file_name: str | Column) -> Column:
     return F.replace(stem, F.lit("_raw"), F.lit(""))
 
 
+def is_document_time(text: str | Column) -> Column:
+    """True when the text is a real ``yyyy-MM-ddTHH:mm`` time (no month 13, no 30 February)."""
+    t = _col(text)
+    return t.isNotNull() & t.rlike(TIME_PATTERN) & F.try_to_timestamp(t, F.lit(TIME_FORMAT)).isNotNull()
+
+
 def parse_document_time(text: str | Column) -> Column:
-    """A document time ``yyyy-MM-ddTHH:mm`` as zoneless UTC; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    """A document time ``yyyy-MM-ddTHH:mm`` as zoneless UTC, read without any time zone.
+    Apply it to times :func:`is_document_time` accepts."""
+    return F.to_timestamp_ntz(_col(text), F.lit(TIME_FORMAT))
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a datetime, date or ISO text, whatever the session's
+    or the process's time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def epoch_seconds(ts: str | Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import CURATED_COLUMNS
-from stratus.functions import format_figure
+from stratus.functions import format_figure, ntz_literal
 
 
 def city_kpis(curated: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def city_kpis(curated: DataFrame) -> DataFrame:
 
 def kpis_as_of(curated: DataFrame, at) -> DataFrame:
     """The dashboard figures over the rows stored up to and including ``at``."""
-    return city_kpis(curated.where(F.col("timestamp") <= F.lit(at).cast("timestamp_ntz")))
+    return city_kpis(curated.where(F.col("timestamp") <= ntz_literal(at)))
 
 
 def format_kpis(kpis: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.config import DOCUMENT_MEASURES, TIME_PATTERN
-from stratus.functions import city_code_from_file, is_landing_file, parse_document_time
+from stratus.config import DOCUMENT_MEASURES
+from stratus.functions import city_code_from_file, is_document_time, is_landing_file, parse_document_time
 from stratus.schemas import DOCUMENT_TEXT_DDL, DOCUMENT_TYPED_DDL, HOURLY_FIELDS
 
 # Rejection reasons, in the order the checks run.
@@ -59,7 +59,7 @@ def _reason(status: str, payload: str) -> Column:
         unequal = unequal | (s != sizes[0])
     good_time = F.forall(
         arrays[0],
-        lambda t: t.isNotNull() & t.rlike(TIME_PATTERN) & parse_document_time(t).isNotNull(),
+        is_document_time,
     )
     bad_measure = F.lit(False)
     for field in HOURLY_FIELDS[1:]:

@@ -23,7 +23,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import epoch_seconds
+from stratus.functions import epoch_seconds, ntz_literal
 from stratus.session import shared_dir
 
 log = logging.getLogger("stratus.learning")
@@ -169,7 +169,7 @@ def next_hour_temperature_forecast(curated: DataFrame, cutoff, model_path: str)
     and forecast every later hour whose temperature and previous hour's temperature are
     known. The model is saved to ``model_path``; training and test mean absolute errors
     (and those of repeating the previous hour) are returned and written next to it."""
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     data = temperature_features(curated).where(F.col("temperature").isNotNull() & F.col("prev1").isNotNull())
     data = _staged(data.withColumn("change", F.col("temperature") - F.col("prev1")), f"{model_path}-features")
     pipeline = Pipeline(stages=[
@@ -248,7 +248,7 @@ def rain_next_hour_classifier(curated: DataFrame, cutoff, model_path: str) -> Fo
     as a fixed offset on the logit scale, and the learned terms adjust it with the current
     hour's readings. The baseline is each city's training-period rain rate. The model is
     saved to ``model_path`` with its metrics (Brier scores)."""
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     data = rain_features(curated).where(F.col("label").isNotNull())
     train = data.where(F.col("timestamp") < at)
     rates = train.groupBy("city_code").agg(F.avg(F.col("label").cast("double")).alias("city_rain_rate"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.config import HISTORY_START, HOURLY_VARIABLES, MEASURES, REQUEST_TIMEZONE
-from stratus.functions import city_code_from_file, is_landing_file, resume_date
+from stratus.functions import city_code_from_file, is_landing_file, ntz_literal, resume_date
 from stratus.operators.documents import is_ok_answer, validate_documents, with_validation
 
 
@@ -164,7 +164,7 @@ def freshness_lag(cities: DataFrame, curated: DataFrame, as_of) -> DataFrame:
         F.max("timestamp").alias("max_ts"),
         F.max(F.when(valued, F.col("timestamp"))).alias("last_valued_ts"),
     )
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     joined = cities.select("city_code").join(marks, "city_code", "left")
     return joined.select(
         "city_code",

@@ -147,3 +147,24 @@ def test_folder_of_per_city_files(spark, scratch):
     assert rejected.count() == 0
     assert sorted({r[0] for r in rows.select("city_code").collect()}) == ["Ha_Noi", "São Paulo"]
     assert rows.count() == 6
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # A wall-clock hour that does not exist in New York (clocks jump on 10 March 2024).
+    doc = copy.deepcopy(BASE)
+    doc["hourly"]["time"] = ["2024-03-10T02:00", "2024-03-10T02:30", "2024-11-03T01:30"]
+    df = spark.createDataFrame([answer(1, json.dumps(doc))], RESPONSE_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows, rejected = rows_from_landing(df)
+        got = [r[0] for r in rows.orderBy("pos").select("timestamp").collect()]
+        from stratus.operators.dashboard import kpis_as_of
+        from stratus.schemas import CURATED_SCHEMA
+        kept = kpis_as_of(spark.createDataFrame([("A", dt.datetime(2024, 3, 10, 2, 30), 0.0, 0.0, 1.0, None, None, None)],
+                                                CURATED_SCHEMA), dt.datetime(2024, 3, 10, 2, 30)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rejected.count() == 0
+    assert got == [dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]
+    assert kept == 1
