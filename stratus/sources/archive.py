@@ -45,8 +45,10 @@ class RecordedArchive:
         )
 
 
-class _PerRequest:
-    """A transport answering one request at a time inside a task."""
+class PerRequestArchive:
+    """A transport answering one request at a time inside a task. Subclasses implement
+    :meth:`answer`, returning ``(status, body, error)`` for one request (a dict of the
+    request columns); an exception counts as no answer, with its text as the error."""
 
     def answer(self, request: dict) -> tuple[int | None, str | None, str | None]:
         raise NotImplementedError
@@ -80,7 +82,7 @@ class _PerRequest:
         )
 
 
-class HttpArchive(_PerRequest):
+class HttpArchive(PerRequestArchive):
     """The live archive service: one GET per request, ``timeout`` seconds, no retry."""
 
     def __init__(self, url: str, timeout: float = 30.0):
@@ -100,7 +102,7 @@ class HttpArchive(_PerRequest):
             return exc.code, exc.read().decode("utf-8", "replace"), str(exc)
 
 
-class FileArchive(_PerRequest):
+class FileArchive(PerRequestArchive):
     """Documents kept as ``<folder>/<city_code>.json``; a request gets its city's document
     with the hourly arrays cut to the requested days. A city without a file is a 404."""
 

@@ -8,13 +8,13 @@ import json
 
 from stratus.operators.requests import backfill_requests, successful_responses
 from stratus.schemas import CITY_SCHEMA
-from stratus.sources.archive import _PerRequest, fetch_history
+from stratus.sources.archive import PerRequestArchive, fetch_history
 
 BASE = {"latitude": 1.0, "longitude": 2.0, "hourly": {"time": [], "temperature_2m": [],
         "relative_humidity_2m": [], "precipitation": [], "wind_speed_10m": []}}
 
 
-class ScriptedArchive(_PerRequest):
+class ScriptedArchive(PerRequestArchive):
     """Answers made up for the test: one document, a throttle, a timeout, an empty object and
     an HTML page."""
 
