@@ -91,17 +91,19 @@ def load_counts(cleansed: DataFrame) -> DataFrame:
 def late_arrivals(cleansed: DataFrame) -> DataFrame:
     """Per run and city: rows delivered, rows for hours no later than what earlier runs had
     already delivered for that city, and the oldest such hour."""
-    per_run = cleansed.groupBy("city_code", "run_id").agg(F.max("timestamp").alias("_max"))
+    # Copies collapse first: one row per (city, run, hour) with its count reaches the join.
+    per_hour = cleansed.groupBy("city_code", "run_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    per_run = per_hour.groupBy("city_code", "run_id").agg(F.max("timestamp").alias("_max"))
     # One row per city and run: the mark of a run is the running maximum over the city's
     # earlier runs. The marks are joined back on (city, run); AQE broadcasts them when the
     # measured table is small and splits a skewed run otherwise.
     earlier = Window.partitionBy("city_code").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select("city_code", "run_id", F.max("_max").over(earlier).alias("_mark"))
-    rows = cleansed.select("city_code", "run_id", "timestamp").join(marks, ["city_code", "run_id"])
+    rows = per_hour.join(marks, ["city_code", "run_id"])
     late = F.col("timestamp") <= F.col("_mark")
     return rows.groupBy("run_id", "city_code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(late, 1)).alias("late_rows"),
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).alias("late_rows"),
         F.min(F.when(late, F.col("timestamp"))).alias("oldest_late"),
     )
 
