@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from stratus.sources.landing import path_exists
 from stratus.sources.tables import normalize_measures
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": "\"\"", "nanValue": "NaN",
+# Headed CSV: NULL is written as \N so that an empty string stays an empty string.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "nanValue": "NaN",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
 
 

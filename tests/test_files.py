@@ -10,7 +10,7 @@ import pytest
 
 from stratus.plans import jobs
 from stratus.schemas import CLEANSED_SCHEMA, RESPONSE_SCHEMA
-from stratus.sources.cleansed import scan_cleansed
+from stratus.sources.cleansed import CSV_OPTIONS, scan_cleansed
 from stratus.sources.curated import CuratedTable
 from stratus.sources.landing import read_landing, write_landing
 
@@ -87,3 +87,29 @@ def test_partition_names_with_accents_and_spaces_are_not_reported(spark, scratch
     scan = scan_cleansed(spark, folder, CLEANSED_SCHEMA)
     assert scan.unread_files.count() == 0
     assert sorted(r[0] for r in scan.rows.select("city_code").collect()) == ["New York", "São Paulo"]
+
+
+def test_csv_round_trip_keeps_every_value(spark, scratch):
+    from stratus.sources.cleansed import write_cleansed
+
+    folder = os.path.join(scratch, "csv")
+    ts = dt.datetime(2024, 1, 1, 5, 0, 0, 123456)
+    rows = [
+        ("São Paulo", ts, 0.1 + 0.2, -1e-300, float("nan"), None, 1.7976931348623157e308, 0.0,
+         1, 'a,b "quoted" file', 0),
+        ("São Paulo", ts, None, None, None, None, None, None, 2, "", 1),
+        ("New York", ts, 1.0, 2.0, -0.0, 5e-324, 3.0, 4.0, 3, "plain", 2),
+    ]
+    df = spark.createDataFrame(rows, CLEANSED_SCHEMA)
+    write_cleansed(df, folder, fmt="csv")
+    scan = scan_cleansed(spark, folder, CLEANSED_SCHEMA, fmt="csv")
+    back = spark.read.schema(CLEANSED_SCHEMA).options(**CSV_OPTIONS).csv(folder)
+    got = sorted((tuple(r) for r in back.select(*[f.name for f in CLEANSED_SCHEMA.fields]).collect()), key=lambda r: r[8])
+    assert scan.unread_files.count() == 0
+    for want, have in zip(rows, got):
+        for a, b in zip(want, have):
+            if isinstance(a, float) and a != a:
+                assert b != b
+            else:
+                assert a == b and (not isinstance(a, float) or str(a) == str(b))
+    assert len(got) == 3
