@@ -177,10 +177,15 @@ def next_hour_temperature_forecast(curated: DataFrame, cutoff, model_path: str)
         LinearRegression(featuresCol="x", labelCol="change", predictionCol="predicted_change",
                          regParam=0.01, elasticNetParam=0.0, loss="huber"),
     ])
-    model = pipeline.fit(data.where(F.col("timestamp") < at))
-    model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(data).withColumn(
-        "predicted", F.col("prev1") + F.col("predicted_change"))
+    train = data.where(F.col("timestamp") < at)
+    if train.isEmpty():
+        # Nothing to learn from: the forecast is the previous hour's temperature.
+        log.warning("no training rows before %s; forecasting the previous hour", cutoff)
+        scored = data.withColumn("predicted_change", F.lit(0.0))
+    else:
+        pipeline.fit(train).write().overwrite().save(model_path)
+        scored = PipelineModel.load(model_path).transform(data)
+    scored = scored.withColumn("predicted", F.col("prev1") + F.col("predicted_change"))
     err = F.abs(F.col("predicted") - F.col("temperature"))
     base = F.abs(F.col("prev1") - F.col("temperature"))
     summary = scored.groupBy((F.col("timestamp") >= at).alias("test")).agg(
@@ -266,9 +271,13 @@ def rain_next_hour_classifier(curated: DataFrame, cutoff, model_path: str) -> Fo
                                     offsetCol="offset", predictionCol="probability_rain", maxIter=50,
                                     regParam=1e-3),
     ])
-    model = pipeline.fit(data.where(F.col("timestamp") < at))
-    model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(data)
+    if data.where(F.col("timestamp") < at).isEmpty():
+        # Nothing to learn from: the probability is the city's recent rain rate.
+        log.warning("no training rows before %s; using recent rain rates", cutoff)
+        scored = data.withColumn("probability_rain", 1 / (1 + F.exp(-F.col("offset"))))
+    else:
+        pipeline.fit(data.where(F.col("timestamp") < at)).write().overwrite().save(model_path)
+        scored = PipelineModel.load(model_path).transform(data)
     brier = (F.col("probability_rain") - F.col("y")) ** 2
     base = (F.col("city_rain_rate") - F.col("y")) ** 2
     summary = scored.groupBy((F.col("timestamp") >= at).alias("test")).agg(

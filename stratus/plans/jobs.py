@@ -2,7 +2,8 @@
 
 Each job reads and writes datasets under paths it is given and returns what it wrote, read
 back. Answers of the archive are staged once per run, so recomputation never repeats a fetch;
-batches are staged before they are merged, so a failed merge leaves the table untouched.
+batches that are costly to recompute are staged before they are merged, and every batch is
+fully evaluated before the table is touched, so a failed merge leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from stratus.config import HISTORY_START, LANDED_ARRIVAL
 from stratus.functions import city_code_from_file, is_landing_file
 from stratus.operators.deliveries import dedup_keep_last, upsert_change_report
-from stratus.operators.documents import flatten_documents, landed_documents, rows_from_landing, with_validation
+from stratus.operators.documents import (
+    flatten_documents,
+    is_ok_answer,
+    landed_documents,
+    rows_from_landing,
+    with_validation,
+)
 from stratus.operators.joins import join_small
 from stratus.operators.requests import backfill_requests, catchup_plan, city_watermarks, successful_responses
 from stratus.schemas import FLATTENED_SCHEMA
@@ -48,7 +55,7 @@ def run_extract(spark: SparkSession, cities: DataFrame, transport, landing_dir:
     requests = backfill_requests(cities, as_of, start)
     answers = _stage(spark, fetch_history(requests, transport, landing_run), f"{work_dir}/answers")
     ok = successful_responses(answers)
-    failed = answers.join(ok.select("response_id"), "response_id", "left_anti")
+    failed = answers.where(~is_ok_answer())
     failed = _stage(spark, failed.select("response_id", "city_code", "start_date", "end_date", "status", "error"),
                     f"{work_dir}/failed_fetches")
     for row in failed.groupBy("status").count().collect():

@@ -72,3 +72,13 @@ def test_rain_probabilities_beat_the_city_rate(spark, scratch):
     assert result.metrics["test"]["brier"] < result.metrics["test"]["baseline_brier"]
     bounds = result.predictions.selectExpr("min(probability)", "max(probability)").first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_without_training_rows_the_models_fall_back_to_their_anchors(spark, scratch):
+    curated = spark.createDataFrame(_hourly_rows(hours=24 * 3, cities=1), CURATED_SCHEMA)
+    cutoff = dt.datetime(2020, 1, 1)
+    forecast = learning.next_hour_temperature_forecast(curated, cutoff, os.path.join(scratch, "f"))
+    rows = forecast.predictions.collect()
+    assert rows and forecast.metrics["test"]["mae"] == forecast.metrics["test"]["baseline_mae"]
+    rain = learning.rain_next_hour_classifier(curated, cutoff, os.path.join(scratch, "r"))
+    assert rain.predictions.where("probability < 0 OR probability > 1").count() == 0
