@@ -153,8 +153,8 @@ def run_catchup(spark: SparkSession, cities: DataFrame, curated: CuratedTable, t
     batch = _stage(spark, batch, f"{work_dir}/batch")
     per_key = batch.select("city_code", "timestamp").distinct()
     per_city = per_key.groupBy("city_code").agg(F.count(F.lit(1)).alias("rows_upserted"))
-    per_city = _stage(spark, per_city.rollup("city_code").agg(F.sum("rows_upserted").alias("rows_upserted")),
-                      f"{work_dir}/upserted_per_city")
+    # Read from the staged batch, so the report stays valid after the merge rewrites curated.
+    per_city = per_city.rollup("city_code").agg(F.sum("rows_upserted").alias("rows_upserted"))
     keys = curated.merge(batch, LANDED_ARRIVAL, stage=False).batch_keys
     log.info("catch-up run %s upserted %d keys", landing_run, keys)
     return CatchupResult(plan, keys, per_city, rejected)
