@@ -113,3 +113,15 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
             else:
                 assert a == b and (not isinstance(a, float) or str(a) == str(b))
     assert len(got) == 3
+
+
+def test_latest_landing_run_per_city(spark, scratch):
+    from stratus.sources.landing import latest_run_only
+
+    landing = os.path.join(scratch, "landing")
+    a = spark.createDataFrame([ANSWER], RESPONSE_SCHEMA)
+    b = spark.createDataFrame([(2,) + ANSWER[1:2] + ("B", "B_raw.json") + ANSWER[4:]], RESPONSE_SCHEMA)
+    write_landing(a.unionByName(b), landing, landing_run=1)
+    write_landing(a, landing, landing_run=2)
+    got = sorted((r["city_code"], r["landing_run"]) for r in latest_run_only(read_landing(spark, landing)).collect())
+    assert got == [("A", 2), ("B", 1)]

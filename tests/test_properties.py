@@ -63,3 +63,21 @@ def test_flattening_a_document_returns_its_rows(spark, hours, lat, lon):
     got = [tuple(r) for r in rows.orderBy("pos").select(
         "timestamp", "latitude", "longitude", "temperature", "humidity", "precipitation", "wind_speed").collect()]
     assert got == [(t, lat, lon) + h[1:] for t, h in zip(times, hours)]
+
+
+def test_partition_count_changes_nothing(spark, tables_odd):
+    from stratus.plans import deliveries, series
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([
+                sorted(tuple(r) for r in deliveries.dedup_keep_last(spark, tables_odd).collect()),
+                sorted(tuple(r) for r in series.rain_events(spark, tables_odd).collect()),
+                sorted(tuple(r) for r in deliveries.late_arrivals(spark, tables_odd).collect()),
+            ])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
