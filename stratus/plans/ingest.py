@@ -74,6 +74,15 @@ def upsert_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.read()
 
 
+def curated_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, cities and files per curated month folder after the hourly table is laid out
+    and every cleansed row is merged into it, to plan compaction of the months rewritten."""
+    run = new_run_dir(spark, "curated_month_layout")
+    curated = _curated_from_snapshot(spark, tables_dir, run)
+    jobs.run_load(curated, cleansed_readings(spark, tables_dir), CLEANSED_ARRIVAL)
+    return curated.layout()
+
+
 def replay_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild curated from every landed run."""
     run = new_run_dir(spark, "replay_landing")

@@ -128,3 +128,40 @@ def test_arrival_table_keeps_latest_arrival_whatever_the_batch_order(spark, scra
     t.merge(older)
     assert [r["temperature"] for r in t.read().collect()] == [2.0]
     assert t.read().where(F.col("seq") == 5).count() == 1
+
+
+def _layout_by_hand(path):
+    """Rows, cities, files and bytes per month folder, read file by file with pyarrow."""
+    import pyarrow.parquet as pq
+    out = {}
+    for folder in sorted(glob.glob(os.path.join(path, "obs_month=*"))):
+        month = folder.rsplit("=", 1)[1]
+        if not month.isdigit():
+            continue
+        files = sorted(glob.glob(os.path.join(folder, "*.parquet")))
+        tables = [pq.read_table(f, columns=["city_code", "timestamp"]) for f in files]
+        counts = [t.num_rows for t in tables if t.num_rows]
+        if not counts:
+            continue
+        cities = {c for t in tables for c in t.column("city_code").to_pylist()}
+        times = [ts for t in tables for ts in t.column("timestamp").to_pylist()]
+        sizes = sum(os.path.getsize(f) for f, t in zip(files, tables) if t.num_rows)
+        out[int(month)] = (sum(counts), len(cities), len(counts), sizes, min(counts), max(counts),
+                           min(times), max(times))
+    return out
+
+
+def test_layout_counts_rows_cities_and_files_per_month(spark, table):
+    rows = [("Hue", T0 + dt.timedelta(hours=h), 16.5, 107.6, 20.0, 70.0, 0.0, 3.0, h) for h in range(3)]
+    rows.append(("Hue", dt.datetime(2024, 3, 31, 23), 16.5, 107.6, None, None, None, None, 9))
+    table.merge(batch(spark, rows), ["seq"])
+    got = {r["obs_month"]: tuple(r)[1:] for r in table.layout().collect()}
+    assert got == _layout_by_hand(table.path)
+    assert got[202401][:2] == (6, 2) and got[202403][:2] == (1, 1)
+
+
+def test_layout_of_an_absent_or_empty_table(spark, scratch):
+    t = CuratedTable(spark, os.path.join(scratch, "none"), os.path.join(scratch, "work"))
+    assert t.layout().collect() == []
+    assert t.ensure().layout().collect() == []
+    assert t.layout().columns[:5] == ["obs_month", "rows", "cities", "files", "bytes"]
