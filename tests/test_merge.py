@@ -165,3 +165,14 @@ def test_layout_of_an_absent_or_empty_table(spark, scratch):
     assert t.layout().collect() == []
     assert t.ensure().layout().collect() == []
     assert t.layout().columns[:5] == ["obs_month", "rows", "cities", "files", "bytes"]
+
+
+def test_layout_after_a_full_load_agrees_with_the_loaded_rows(spark, tables_odd):
+    from stratus.plans import ingest
+    loaded = ingest.run_load(spark, tables_odd)
+    month = (F.year("timestamp") * 100 + F.month("timestamp")).alias("obs_month")
+    want = {r["obs_month"]: (r["rows"], r["cities"]) for r in loaded.groupBy(month).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("city_code").alias("cities")).collect()}
+    layout = ingest.curated_month_layout(spark, tables_odd).collect()
+    assert {r["obs_month"]: (r["rows"], r["cities"]) for r in layout} == want
+    assert all(r["files"] >= 1 and r["min_file_rows"] <= r["max_file_rows"] for r in layout)
