@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import MEASURES
+from stratus.operators.ordinals import dense_rank_rows
 
 
 def _day(df: DataFrame) -> DataFrame:
@@ -79,9 +80,9 @@ def city_month_ranking(curated: DataFrame) -> DataFrame:
         .groupBy(F.trunc(F.to_date("timestamp"), "month").alias("month"), "city_code")
         .agg(F.avg("temperature").alias("t_avg"))
     )
-    # One row per city and month reaches this window: its partitions hold one row per city.
-    by_month = Window.partitionBy("month").orderBy(F.desc("t_avg"))
-    return means.withColumn("rank", F.dense_rank().over(by_month).cast("int"))
+    # One row per city and month reaches the ranking, which numbers each month's distinct
+    # means in range slices, so a month of many cities is not ranked in one task.
+    return dense_rank_rows(means, ["t_avg"], "rank", within=["month"], descending=["t_avg"])
 
 
 def yearly_city_extremes(curated: DataFrame) -> DataFrame:

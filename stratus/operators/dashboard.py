@@ -6,11 +6,12 @@ pruned scan, a partial aggregate per task and one small exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.config import CURATED_COLUMNS
 from stratus.functions import format_figure, ntz_literal
+from stratus.operators.ordinals import number_rows
 
 
 def city_kpis(curated: DataFrame) -> DataFrame:
@@ -44,11 +45,11 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
 def distinct_cities(curated: DataFrame) -> DataFrame:
     """Cities with data, numbered from 1 in order of their first reading, ties by code.
 
-    The numbering runs over one row per city, after the aggregate has reduced the table.
+    The numbering runs over one row per city, after the aggregate has reduced the table, and
+    is spread over range slices of that order rather than one task.
     """
     first = curated.groupBy("city_code").agg(F.min("timestamp").alias("first_ts"))
-    order = Window.orderBy("first_ts", "city_code")
-    return first.select("city_code", "first_ts", F.row_number().over(order).cast("int").alias("ordinal"))
+    return number_rows(first, ["first_ts", "city_code"], "ordinal").select("city_code", "first_ts", "ordinal")
 
 
 def busiest_city(curated: DataFrame) -> DataFrame:
