@@ -11,11 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -63,17 +61,17 @@ def monthly_profiles(curated: DataFrame) -> DataFrame:
     return wide.where(complete).select("city_code", F.array(*months).alias("features"))
 
 
-def _assigner(centers: np.ndarray):
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(cluster=pd.Series(dtype="int32"), dist=pd.Series(dtype="float64"))
-                continue
-            x = np.vstack(pdf["features"].to_numpy())
-            d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-            best = d.argmin(axis=1)
-            yield pdf.assign(cluster=best.astype("int32"), dist=np.sqrt(d[np.arange(len(best)), best]))
-    return assign
+def _assigned(feats: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Each city with its nearest center (the lowest index among equally near ones) and the
+    distance to it, computed in Spark expressions with the ``k`` centers as literals."""
+    x = F.col("features")
+    pairs = []
+    for c, center in enumerate(centers):
+        squared = sum(((x[i] - F.lit(float(v))) ** 2 for i, v in enumerate(center)), F.lit(0.0))
+        pairs.append(F.struct(squared.alias("d"), F.lit(c).alias("c")))
+    best = pairs[0] if len(pairs) == 1 else F.least(*pairs)
+    return feats.select("city_code", "features", best["c"].cast("int").alias("cluster"),
+                        F.sqrt(best["d"]).alias("dist"))
 
 
 def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 100) -> DataFrame:
@@ -83,13 +81,13 @@ def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     point, so every city is nearest to its own cluster's centroid and each centroid is the
     mean of its members. A cluster left empty is re-seeded with the city farthest from its
     centroid, so all ``k`` clusters are used when at least ``k`` cities remain. Each step
-    sends the ``k`` centers to the tasks; only ``k`` rows of statistics come back.
+    sends the ``k`` centers to the tasks as literals of the distance expressions; only ``k``
+    rows of statistics come back.
     """
     spark = curated.sparkSession
     shared_dir(spark)
     feats = monthly_profiles(curated).checkpoint(eager=True)
     n = feats.count()
-    schema = "city_code string, features array<double>, cluster int, dist double"
     if n == 0:
         return spark.createDataFrame([], "city_code string, cluster int, features array<double>")
     if n <= k:
@@ -103,7 +101,7 @@ def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     centers = np.array([c for c in model.clusterCenters()], dtype=float)
     assigned = None
     for _ in range(max_iter):
-        assigned = feats.mapInPandas(_assigner(centers), schema).checkpoint(eager=True)
+        assigned = _assigned(feats, centers).checkpoint(eager=True)
         stats = assigned.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"),
             *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(12)],

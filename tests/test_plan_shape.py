@@ -1,8 +1,8 @@
 """Physical plans of the reports: no Python on executors, pruned and filtered scans.
 
 The reports are built from Spark's own expressions, so their plans hold no Python operator
-and stay inside generated code; the network fetch and the k-means assignment step are the
-only places where Python runs in tasks.
+and stay inside generated code; the network fetch is the only place where Python runs in
+tasks.
 """
 
 from __future__ import annotations
