@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from stratus.llm.bpe import decode, encode, read_tokenizer
 from stratus.llm.digests import compare_edits
 from stratus.llm.language import fit_language, fold, identify_languages
+from stratus.llm.link_trust import judge_urls
 from stratus.llm.mixing import mix_sources
 from stratus.llm.quality import fit_quality, score_quality
+from stratus.llm.neighbours import nearest
 from stratus.llm.ngram_join import similar_groups
 from stratus.llm.repeats import remove_repeats
 from stratus.llm.sharding import shard_documents
 from stratus.llm.tables import read_table
 
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 40 shards of near equal size, with their slot in the shard."""
@@ -76,3 +86,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that are left when passages of 50 words and more repeated from an earlier one are removed."""
     kept = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's standing among linked hosts."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
