@@ -6,8 +6,10 @@ product runs over those columns only, block by block, and adds up the pairs' ove
 overlap stays below what their sizes ask for are dropped. The others form candidate groups. Within a group whole rows are multiplied, and
 the exact overlap decides.
 
-Common n-grams come last in the order, so that passages which many unrelated documents hold rarely make candidates. In a column with many rows
-each is only tied to the first: all of them are then in one candidate group, which is cut into tiles if it is large, so no task gets all pairs.
+All n-grams are counted first, and common ones come last in the order, so that passages which
+many unrelated documents hold rarely make candidates. In a column with many rows each is only tied
+to the first: all of them are then in one candidate group, which is cut into tiles if it is large,
+so no task gets all pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from stratus.llm.components import components
 from stratus.llm.tables import staged
 from stratus.llm.words import mix, runs, slices, word_hashes
 
-COMMON = 1 << 16
+COMMON = 1 << 20
+COUNTED_BITS = 40
 LONG_COLUMN = 32
 TILE_ROWS = 1024
 BUCKET_ROWS = 256
@@ -56,31 +59,53 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     and link with nothing. Repeated rows each return. Sets are compared by 64-bit hashes.
     """
 
+    ranges = max(256, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shift, spread = np.uint64(64 - COUNTED_BITS), (1 << COUNTED_BITS) / ranges
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, and the n-grams that more than one document of a piece holds."""
+        """A row for each document, and the leading bits of all n-grams, sorted and packed by range."""
         for batch in slices(batches, limit=16 << 20):
             sets = [s for part in slices(iter([batch])) for s in _sets(part.column("text"), words)]
             n = len(sets)
+            keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                ["doc_id", "n_shingles", "set_key", "gram", "held"],
+                [pa.array(np.arange(n, dtype=np.int32) % ranges), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), keys],
+                ["range", "codes", "packed", "doc_id", "n_shingles", "set_key"],
             )
-            gram, held = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            # Counts less the (COMMON + 1)th largest, or 1: sums of these are too small by the total / COMMON at most.
-            less = np.partition(held, -COMMON - 1)[-COMMON - 1] if len(held) > COMMON else 1
-            gram, held = gram[held > less], held[held > less] - less
+            code = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]) >> shift).astype(np.int64)
+            edges = np.searchsorted(code, np.ceil(np.arange(ranges + 1) * spread))
+            parts = [np.diff(code[a:b], prepend=int(np.ceil(r * spread))).astype(np.uint32) for r, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(len(gram), pa.int64()) for _ in range(3)), _signed(gram), pa.array(held)], ["doc_id", "n_shingles", "set_key", "gram", "held"]
+                [
+                    pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.diff(edges).astype(np.int32)),
+                    pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) if len(x) else b"" for x in parts], pa.binary()),
+                    *(pa.nulls(ranges, pa.int64()) for _ in range(3)),
+                ],
+                ["range", "codes", "packed", "doc_id", "n_shingles", "set_key"],
             )
 
+    def counted(key: tuple, table: pa.Table) -> pa.Table:
+        """Pass document rows on, and count the n-grams of one range."""
+        packed = table.filter(pc.is_valid(table.column("codes")))
+        codes = [
+            np.cumsum(np.frombuffer(pa.decompress(x, 4 * n, "zstd"), np.uint32), dtype=np.int64)
+            for x, n in zip(packed.column("packed").to_pylist(), packed.column("codes").to_pylist()) if n
+        ]
+        code, held = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
+        code, held = code[held > LONG_COLUMN] + int(np.ceil(key[0].as_py() * spread)), held[held > LONG_COLUMN]
+        rows = table.filter(pc.is_null(table.column("codes"))).select(["doc_id", "n_shingles", "set_key"])
+        often = pa.table({"code": pa.array(code, pa.int64()), "held": pa.array(held, pa.int64())})
+        return pa.concat_tables([rows, often], promote_options="default").select(["doc_id", "n_shingles", "set_key", "code", "held"])
+
     given = docs.select("doc_id", "text")
-    seen = staged(given.mapInArrow(described, "doc_id long, n_shingles long, set_key long, gram long, held long"), "ngram-sets")
-    light = seen.where("gram is null").select("doc_id", "n_shingles", "set_key")
-    most = (
-        seen.where("gram is not null").groupBy("gram").agg(F.sum("held").alias("held")).orderBy(F.desc("held"), "gram").limit(COMMON)
-        .toPandas().sort_values("gram")
+    seen = staged(
+        given.mapInArrow(described, "range int, codes int, packed binary, doc_id long, n_shingles long, set_key long")
+        .groupBy("range").applyInArrow(counted, "doc_id long, n_shingles long, set_key long, code long, held long"),
+        "ngram-sets",
     )
-    common = docs.sparkSession.sparkContext.broadcast((most["gram"].to_numpy(np.int64), most["held"].to_numpy(np.int64)))
+    light = seen.where("code is null").select("doc_id", "n_shingles", "set_key")
+    most = seen.where("code is not null").select("code", "held").orderBy(F.desc("held"), "code").limit(COMMON).toPandas().sort_values("code")
+    common = docs.sparkSession.sparkContext.broadcast((most["code"].to_numpy(np.int64), most["held"].to_numpy(np.int64)))
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The first n-grams of every distinct set. A common one is tied here, and goes on once for a piece."""
@@ -94,8 +119,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                 signed = s.view(np.int64)
                 count = np.zeros(len(s), np.int64)
                 if len(known):
-                    at = np.minimum(np.searchsorted(known, signed), len(known) - 1)
-                    count = np.where(known[at] == signed, held[at], 0)
+                    code = (s >> shift).astype(np.int64)  # as sorted as s
+                    at = np.minimum(np.searchsorted(known, code), len(known) - 1)
+                    count = np.where(known[at] == code, held[at], 0)
                 first = np.lexsort((signed, count))[: len(s) - -(-percent * len(s) // 100) + 1]
                 gram.append(signed[first])
                 often.append(count[first] > 0)
