@@ -2,7 +2,7 @@
 
 Texts are split where a space stands between two other characters that are not white space. No token crosses such a
 place, so the ids of a text are those of its words in a row. The word sequences of about
-``BLOCK_BYTES`` of text form a block. The distinct words of all blocks meet by word, each is
+``BLOCK_BYTES`` of text form a block. The distinct words of all blocks meet by their hash, each is
 encoded once, and its ids go back to the blocks that hold it, where they are put in place.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm.words import slices
+from stratus.llm.words import pack, slices, string_hashes, unpack
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 16 << 20
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -32,49 +33,43 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray, pa.DictionaryArray]]:
-    """Blocks of whole texts: name, rows, first word of each text, words.
+@lru_cache(maxsize=1)
+def _tokenizer(content: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
-    A block is named after its partition, its number and its words, so that blocks made again
-    after a lost task are the same or, if the input changed meanwhile, do not match.
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, pa.DictionaryArray]]:
+    """Blocks of whole texts: name, ids of the documents, first word of each text, words.
+
+    A block is named after its partition, its number and its words, so that a block made again
+    after a lost task is the same or, if the input changed meanwhile, does not match.
     """
-    part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+    part, number, ids, counts, held, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
     def block():
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        split = [_BREAK.split(t) if t else [] for t in rows.column("text").to_pylist()]
-        first = np.cumsum([0, *map(len, split)])
-        words = pa.array(chain.from_iterable(split), pa.large_string(), size=int(first[-1])).dictionary_encode()
-        return f"{part}-{number}-{len(words)}-{len(words.dictionary)}", rows, first, words
+        words = pa.concat_arrays(held).dictionary_encode()
+        return f"{part}-{number}-{len(words)}-{len(words.dictionary)}", pa.concat_arrays(ids), np.cumsum([0, *counts]), words
 
     for piece in slices(batches):
-        held.append(piece)
+        split = [_BREAK.split(t) if t else [] for t in piece.column("text").to_pylist()]
+        ids.append(piece.column("doc_id"))
+        counts += map(len, split)
+        held.append(pa.array(list(chain.from_iterable(split)), pa.large_string()))
         size += piece.column("text").nbytes
         if size >= BLOCK_BYTES:
             yield block()
-            number, held, size = number + 1, [], 0
+            number, ids, counts, held, size = number + 1, [], [], [], 0
     if held:
         yield block()
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, rows, first, words in _blocks(batches):
-        places = words.indices.to_numpy().astype(np.int32)
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array([name] * len(rows), pa.string()),
-            "doc_id": rows.column("doc_id"),
-            "places": pa.array([places[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
-        })
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, _, _, words in _blocks(batches):
-        n = len(words.dictionary)
-        for at in range(0, n, 50_000):
-            some = words.dictionary.slice(at, 50_000).cast(pa.string())
-            yield pa.RecordBatch.from_pydict({
-                "word": some, "block": pa.array([name] * len(some), pa.string()), "place": pa.array(np.arange(at, at + len(some), dtype=np.int32)),
-            })
+    for name, ids, first, words in _blocks(batches):
+        places = pa.ListArray.from_arrays(pa.array(first, pa.int32()), words.indices)
+        yield pa.RecordBatch.from_pydict({"block": [name], "texts": pa.array([pack(doc_id=ids, places=places)], pa.binary())})
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -85,46 +80,51 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     is read twice and must give the same rows in the same partitions, as stored tables do;
     otherwise the job fails.
     """
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        last, last_ids = None, b""
-        for batch in batches:  # sorted by word
-            words = batch.column("word").dictionary_encode()
-            new = words.dictionary.to_pylist()
-            skip = int(bool(new) and new[0] == last)
-            ids = [last_ids] * skip + [
-                np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(new[skip:], add_special_tokens=False)
-            ]
-            if new:
-                last, last_ids = new[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(ids, pa.binary()).take(words.indices)], ["block", "place", "ids"]
-            )
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words of every block, packed by the range of their hash."""
+        for name, _, _, words in _blocks(batches):
+            at = (string_hashes(words.dictionary) % np.uint64(ranges)).astype(np.int32)
+            order = np.argsort(at, kind="stable")
+            edges = np.searchsorted(at[order], np.arange(ranges + 1))
+            for r, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
+                if a < b:
+                    places = pa.array(order[a:b].astype(np.int32))
+                    packed = pack(word=words.dictionary.take(places), place=places)
+                    yield pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "block": [name], "words": pa.array([packed], pa.binary())})
+
+    def encoded(table: pa.Table) -> pa.Table:
+        """Encode each distinct word of a range once, for all blocks."""
+        tokenizer = _tokenizer(tokenizer_json)
+        parts = [unpack(x) for x in table.column("words").to_pylist()]
+        words = pa.concat_arrays([p.column("word") for p in parts]).dictionary_encode()
+        found = []
+        for at in range(0, len(words.dictionary), 10_000):
+            some = tokenizer.encode_batch_fast(words.dictionary.slice(at, 10_000).to_pylist(), add_special_tokens=False)
+            found += [np.array(e.ids, np.int32) for e in some]
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+        ends = np.cumsum([0, *map(len, parts)])
+        out = [pack(place=p.column("place"), ids=ids.take(words.indices.slice(a, len(p)))) for p, a in zip(parts, ends)]
+        return pa.table({"block": table.column("block"), "ids": pa.array(out, pa.binary())})
 
     def placed(texts: pa.Table, words: pa.Table) -> pa.Table:
-        if not texts.num_rows:
+        if texts.num_rows != 1:
             raise RuntimeError("the documents changed between two reads")
-        ids = words.column("ids").combine_chunks()
-        ids = pa.concat_arrays(ids.chunks) if isinstance(ids, pa.ChunkedArray) else ids
-        order = np.empty(len(words), np.int64)
-        order[words.column("place").to_numpy()] = np.arange(len(words))
-        length = pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4 if len(ids) else np.empty(0, np.int64)
-        out = []
-        for places in texts.column("places").to_pylist():
-            at = order[np.frombuffer(places, np.int32)]
-            n = int(length[at].sum())
-            out.append(np.frombuffer(ids.take(pa.array(at)).buffers()[2], np.int32, n) if n else np.empty(0, np.int32))
-        ends = np.cumsum([0, *map(len, out)])
-        flat = np.concatenate([np.empty(0, np.int32), *out])
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+        texts = unpack(texts.column("texts")[0].as_py())
+        parts = [unpack(x) for x in words.column("ids").to_pylist()]
+        places, first = texts.column("places"), texts.column("places").offsets.to_numpy()
+        ids, ends = pa.array([], pa.int32()), np.zeros(1, np.int32)
+        if parts:
+            order = pa.array(np.argsort(np.concatenate([p.column("place").to_numpy() for p in parts])))
+            found = pa.concat_arrays([p.column("ids") for p in parts]).take(order).take(places.values)
+            ids, ends = found.values, found.offsets.to_numpy()
+        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends[first]), ids)})
 
     given = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = given.mapInArrow(_texts, "block string, doc_id long, places binary")
-    words = given.mapInArrow(_words, "word string, block string, place int")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block string, place int, ids binary")
+    texts = given.mapInArrow(_texts, "block string, texts binary")
+    words = given.mapInArrow(worded, "range int, block string, words binary")
+    ids = words.groupBy("range").applyInArrow(encoded, "block string, ids binary")
     return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(placed, "doc_id long, ids array<int>")
 
 

@@ -113,3 +113,27 @@ def sliding_min(h: np.ndarray, length: int) -> np.ndarray:
         block, size = np.minimum(block[:-size], block[size:]), size * 2
     rest = length - size
     return np.minimum(block[: len(block) - rest], block[rest:]) if rest else block
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """Hash every string as a whole."""
+    data, at = text_bytes(strings)
+    lengths = np.diff(at)
+    out = np.zeros(len(strings), np.uint64)
+    if len(data):
+        power = np.multiply.accumulate(np.full(int(lengths.max()), _BASE))
+        values = _BYTES[data] * power[np.arange(len(data)) - np.repeat(at[:-1], lengths)]
+        out[lengths > 0] = np.add.reduceat(values, at[:-1][lengths > 0])
+    return mix(out)
+
+
+def pack(**columns: pa.Array) -> bytes:
+    """Columns of equal length as one compressed value, to shuffle many short items as one row."""
+    batch, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value).read_next_batch()
