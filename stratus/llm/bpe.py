@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm.words import pack, slices, string_hashes, unpack
+from stratus.llm.words import expand, slices, squeeze, string_hashes, text_bytes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -62,21 +62,26 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         if size >= BLOCK_BYTES:
             yield block()
             number, ids, counts, held, size = number + 1, [], [], [], 0
+            pa.default_memory_pool().release_unused()
     if held:
         yield block()
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, ids, first, words in _blocks(batches):
-        places = pa.ListArray.from_arrays(pa.array(first, pa.int32()), words.indices)
-        yield pa.RecordBatch.from_pydict({"block": [name], "texts": pa.array([pack(doc_id=ids, places=places)], pa.binary())})
+        yield _row(block=name, doc_ids=squeeze(ids.to_numpy()), counts=squeeze(np.diff(first)), places=squeeze(words.indices.to_numpy()))
+
+
+def _row(**values: str | int | bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({k: [v] for k, v in values.items()})
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Token ids of every text: ``doc_id, ids``.
 
     Equal to the tokenizers library's ids without added special tokens; a special token spelled
-    out in a text gets its id. A null or empty text has no ids. Repeated rows each return. ``docs``
+    out in a text gets its id. A null or empty text has no ids. Repeated rows each return, rows
+    without ``doc_id`` are left out. ``docs``
     is read twice and must give the same rows in the same partitions, as stored tables do;
     otherwise the job fails.
     """
@@ -90,41 +95,48 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             edges = np.searchsorted(at[order], np.arange(ranges + 1))
             for r, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
                 if a < b:
-                    places = pa.array(order[a:b].astype(np.int32))
-                    packed = pack(word=words.dictionary.take(places), place=places)
-                    yield pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "block": [name], "words": pa.array([packed], pa.binary())})
+                    data, ends = text_bytes(words.dictionary.take(pa.array(order[a:b])))
+                    steps = np.diff(order[a:b], prepend=0).astype(np.int32)
+                    yield _row(range=r, block=name, steps=squeeze(steps), lengths=squeeze(np.diff(ends).astype(np.int32)), letters=squeeze(data))
 
     def encoded(table: pa.Table) -> pa.Table:
         """Encode each distinct word of a range once, for all blocks."""
-        tokenizer = _tokenizer(tokenizer_json)
-        parts = [unpack(x) for x in table.column("words").to_pylist()]
-        words = pa.concat_arrays([p.column("word") for p in parts]).dictionary_encode()
+        lengths = [expand(x) for x in table.column("lengths").to_pylist()]
+        letters = np.concatenate([expand(x, np.uint8) for x in table.column("letters").to_pylist()])
+        ends = np.cumsum(np.concatenate([[0], *lengths]))
+        words = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
         found = []
         for at in range(0, len(words.dictionary), 10_000):
-            some = tokenizer.encode_batch_fast(words.dictionary.slice(at, 10_000).to_pylist(), add_special_tokens=False)
+            some = _tokenizer(tokenizer_json).encode_batch_fast(words.dictionary.slice(at, 10_000).to_pylist(), add_special_tokens=False)
             found += [np.array(e.ids, np.int32) for e in some]
         ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
-        ends = np.cumsum([0, *map(len, parts)])
-        out = [pack(place=p.column("place"), ids=ids.take(words.indices.slice(a, len(p)))) for p, a in zip(parts, ends)]
-        return pa.table({"block": table.column("block"), "ids": pa.array(out, pa.binary())})
+        counts, flat, at = [], [], 0
+        for n in map(len, lengths):
+            own = ids.take(words.indices.slice(at, n))
+            counts.append(squeeze(np.diff(own.offsets.to_numpy())))
+            flat.append(squeeze(own.values.to_numpy()))
+            at += n
+        return table.select(["block", "steps"]).append_column("counts", pa.array(counts, pa.binary())).append_column("ids", pa.array(flat, pa.binary()))
 
     def placed(texts: pa.Table, words: pa.Table) -> pa.Table:
         if texts.num_rows != 1:
             raise RuntimeError("the documents changed between two reads")
-        texts = unpack(texts.column("texts")[0].as_py())
-        parts = [unpack(x) for x in words.column("ids").to_pylist()]
-        places, first = texts.column("places"), texts.column("places").offsets.to_numpy()
-        ids, ends = pa.array([], pa.int32()), np.zeros(1, np.int32)
-        if parts:
-            order = pa.array(np.argsort(np.concatenate([p.column("place").to_numpy() for p in parts])))
-            found = pa.concat_arrays([p.column("ids") for p in parts]).take(order).take(places.values)
-            ids, ends = found.values, found.offsets.to_numpy()
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends[first]), ids)})
-
-    given = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = given.mapInArrow(_texts, "block string, texts binary")
-    words = given.mapInArrow(worded, "range int, block string, words binary")
-    ids = words.groupBy("range").applyInArrow(encoded, "block string, ids binary")
+        doc_ids, text_counts, places = (expand(texts.column(c)[0].as_py(), k) for c, k in (("doc_ids", np.int64), ("counts", np.int64), ("places", np.int32)))
+        order, counts, flat = (
+            np.concatenate([np.empty(0, np.int32), *(read(expand(x)) for x in words.column(c).to_pylist())])
+            for c, read in (("steps", np.cumsum), ("counts", np.asarray), ("ids", np.asarray))
+        )
+        if len(order) != places.max(initial=-1) + 1:
+            raise RuntimeError("the documents changed between two reads")
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat, pa.int32()))
+        ids = ids.take(pa.array(np.argsort(order))).take(pa.array(places))
+        ends = ids.offsets.to_numpy()[np.append(0, np.cumsum(text_counts))]
+        return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends), ids.values)})
+
+    given = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = given.mapInArrow(_texts, "block string, doc_ids binary, counts binary, places binary")
+    words = given.mapInArrow(worded, "range long, block string, steps binary, lengths binary, letters binary")
+    ids = words.groupBy("range").applyInArrow(encoded, "block string, steps binary, counts binary, ids binary")
     return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(placed, "doc_id long, ids array<int>")
 
 

@@ -80,7 +80,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 
     The next document is the one with the next smaller ``doc_id``, after the last one the first; the edited
     text takes its last half from there. Rows with equal ids follow each other by text. Null texts count as
-    empty, a single row is its own next, an empty table gives no rows. Returns ``doc_id, n_chars,
+    empty, rows without ``doc_id`` are left out, a single row is its own next, an empty table gives no rows. Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
 
     Rows are put in order by ranges of ids, so texts are moved once. Only the last row of a range
@@ -117,7 +117,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
                 yield _compared(row.column("doc_id"), row.column("text").to_pylist(), row.column("following").to_pylist())
 
     ordered = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id").sortWithinPartitions(F.desc("doc_id"), "text")
     )
     found = staged(ordered.mapInArrow(in_range, f"{_RESULT}, part int, edge string, text string"), "text-digests")

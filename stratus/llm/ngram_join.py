@@ -56,7 +56,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 
     Returns ``doc_id, n_shingles, component_id``; the component is named after its smallest
     ``doc_id``. Two documents link when ``100 * intersection >= percent * union``. A-Z count as a-z. Null texts and texts without words have an empty set
-    and link with nothing. Repeated rows each return. Sets are compared by 64-bit hashes.
+    and link with nothing. Repeated rows each return, rows without ``doc_id`` are left out. Sets are compared by 64-bit hashes.
     """
 
     ranges = max(256, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -97,7 +97,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
         often = pa.table({"code": pa.array(code, pa.int64()), "held": pa.array(held, pa.int64())})
         return pa.concat_tables([rows, often], promote_options="default").select(["doc_id", "n_shingles", "set_key", "code", "held"])
 
-    given = docs.select("doc_id", "text")
+    given = docs.where("doc_id is not null").select("doc_id", "text")
     seen = staged(
         given.mapInArrow(described, "range int, codes int, packed binary, doc_id long, n_shingles long, set_key long")
         .groupBy("range").applyInArrow(counted, "doc_id long, n_shingles long, set_key long, code long, held long"),

@@ -42,9 +42,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns all columns and ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space. Runs are judged on the
     given texts, not on what is left of them. Null texts have no words, texts below ``length`` words stay whole.
     Rows with the same ``doc_id`` are one document: they do not repeat each other, and what is removed
-    from one is removed at the same place of the other.
+    from one is removed at the same place of the other. Rows without ``doc_id`` are left out.
     """
-    docs = docs.drop("n_words", "n_removed", "kept")
+    docs = docs.drop("n_words", "n_removed", "kept").where("doc_id is not null")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

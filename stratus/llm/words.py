@@ -127,13 +127,18 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return mix(out)
 
 
-def pack(**columns: pa.Array) -> bytes:
-    """Columns of equal length as one compressed value, to shuffle many short items as one row."""
-    batch, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def squeeze(values: np.ndarray) -> bytes:
+    """A column of numbers as one small value, to shuffle many short items as one row.
 
+    The numbers' first bytes come first, then their second bytes and so on, which compresses well.
+    """
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
 
-def unpack(value: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(value).read_next_batch()
+
+def expand(value: bytes, kind: type = np.int32) -> np.ndarray:
+    """The numbers that ``squeeze`` made ``value`` of."""
+    if not value:
+        return np.empty(0, kind)
+    raw = np.frombuffer(pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
