@@ -36,7 +36,10 @@ class CollisionIndex:
         self.lines = np.random.default_rng(seed).normal(size=(padded.shape[1], lines))
         places = (padded @ self.lines).T
         order = np.argsort(places, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(places, order, axis=1)
+        # All arrays in one, each moved to a range of its own: one search finds a place in every array.
+        self.reach = np.abs(places).max() + 1
+        self.ranges = np.arange(lines) * 4 * self.reach
+        self.sorted = (np.take_along_axis(places, order, axis=1) + self.ranges[:, None]).ravel()
         self.rank = np.empty(order.shape, np.uint16)
         np.put_along_axis(self.rank, order, np.broadcast_to(np.arange(len(vectors), dtype=np.uint16), order.shape), axis=1)
         # Of a vector at distance r, a window of half-width r holds the projection with probability 0.683.
@@ -49,8 +52,9 @@ class CollisionIndex:
         own = (query * (self.length / size)) @ self.lines[:-1]
         radius = self.radius / GROWTH  # of the query before
         while True:
-            low = np.array([np.searchsorted(s, o - radius) for s, o in zip(self.sorted, own)])
-            wide = np.array([np.searchsorted(s, o + radius, "right") for s, o in zip(self.sorted, own)]) - low
+            ends = np.clip([own - radius, own + radius], -self.reach, self.reach) + self.ranges
+            low, high = np.searchsorted(self.sorted, ends) - np.arange(len(own)) * len(self.vectors)
+            wide = high - low
             # rank - low wraps around below the window, so one comparison tests both ends.
             inside = (self.rank - low.astype(np.uint16)[:, None]) < wide[:, None].astype(np.uint16)
             found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.enough)
