@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm.words import expand, slices, squeeze, string_hashes, text_bytes
+from stratus.llm.words import expand, hand_back, slices, squeeze, string_hashes, text_bytes
 
 BLOCK_BYTES = 12 << 20
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
@@ -62,7 +62,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         if size >= BLOCK_BYTES:
             yield block()
             number, ids, counts, held, size = number + 1, [], [], [], 0
-            pa.default_memory_pool().release_unused()
     if held:
         yield block()
 
@@ -131,6 +130,8 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat, pa.int32()))
         ids = ids.take(pa.array(np.argsort(order))).take(pa.array(places))
         ends = ids.offsets.to_numpy()[np.append(0, np.cumsum(text_counts))]
+        del order, counts, flat, places
+        hand_back()
         return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends), ids.values)})
 
     given = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

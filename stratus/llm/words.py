@@ -7,6 +7,7 @@ Hashes are 64 bits wide and depend on the text alone, never on the batch it arri
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,6 +49,14 @@ class Words:
         return slice(self.first[i], self.first[i + 1])
 
 
+def hand_back() -> None:
+    """Return freed memory to the system: a Python worker lives on, idle, beside those of the next stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``limit`` bytes of text, or a single longer one."""
     for batch in batches:
@@ -58,6 +67,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
+        if batch.nbytes > 4 * limit:
+            hand_back()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
