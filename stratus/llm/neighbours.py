@@ -45,25 +45,27 @@ class CollisionIndex:
         # Of a vector at distance r, a window of half-width r holds the projection with probability 0.683.
         self.enough = int(lines * 0.683 - np.sqrt(lines * 0.217))
         self.radius = self.length / 2
+        self.shifted, self.inside = np.empty_like(self.rank), np.empty(self.rank.shape, bool)
 
     def search(self, query: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """The verified vectors and their inner products; at least ``most`` (or all) are within the final radius."""
         size = np.linalg.norm(query)
         own = (query * (self.length / size)) @ self.lines[:-1]
-        radius = self.radius / GROWTH  # of the query before
+        radius = self.radius  # where the query before suggests to start
         while True:
             ends = np.clip([own - radius, own + radius], -self.reach, self.reach) + self.ranges
             low, high = np.searchsorted(self.sorted, ends) - np.arange(len(own)) * len(self.vectors)
             wide = high - low
             # rank - low wraps around below the window, so one comparison tests both ends.
-            inside = (self.rank - low.astype(np.uint16)[:, None]) < wide[:, None].astype(np.uint16)
-            found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.enough)
+            np.subtract(self.rank, low.astype(np.uint16)[:, None], out=self.shifted)
+            np.less(self.shifted, wide.astype(np.uint16)[:, None], out=self.inside)
+            found = np.flatnonzero(self.inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.enough)
             if len(found) >= min(most, len(self.vectors)):
-                score = self.vectors[found] @ query
+                score = self.vectors.take(found, axis=0) @ query
                 kth = np.partition(score, -min(most, len(score)))[-min(most, len(score))]
                 apart = np.sqrt(np.maximum(2 * self.length**2 - 2 * kth * self.length / size, 0))
                 if apart <= radius or len(found) == len(self.vectors):
-                    self.radius = radius
+                    self.radius = radius / GROWTH if radius == self.radius else radius
                     return found, score
             radius *= GROWTH
 
@@ -103,6 +105,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
                 found, score = index.search(point, -(-(most + 1) // row_blocks) + 2)
                 other = ids[found] != q
                 found, score = found[other], score[other]
+                if len(found) > most:
+                    high = score >= np.partition(score, -most)[-most]
+                    found, score = found[high], score[high]
                 best = np.lexsort((ids[found], -score))[:most]
                 # Summed alike for all vectors, so that equal vectors have equal scores.
                 exact = (index.vectors[found[best]] * point).sum(axis=1)
