@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stratus.llm.tables import small_batches
 from stratus.llm.words import expand, hand_back, slices, squeeze, string_hashes, text_bytes
 
 BLOCK_BYTES = 12 << 20
@@ -134,7 +135,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         hand_back()
         return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends), ids.values)})
 
-    given = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    given = small_batches(docs).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = given.mapInArrow(_texts, "block string, doc_ids binary, counts binary, places binary")
     words = given.mapInArrow(worded, "range long, block string, steps binary, lengths binary, letters binary")
     ids = words.groupBy("range").applyInArrow(encoded, "block string, steps binary, counts binary, ids binary")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import staged
+from stratus.llm.tables import small_batches, staged
 from stratus.llm.words import mix, slices
 
 BUCKETS = 256
@@ -117,7 +117,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
                 yield _compared(row.column("doc_id"), row.column("text").to_pylist(), row.column("following").to_pylist())
 
     ordered = (
-        docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        small_batches(docs).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id").sortWithinPartitions(F.desc("doc_id"), "text")
     )
     found = staged(ordered.mapInArrow(in_range, f"{_RESULT}, part int, edge string, text string"), "text-digests")

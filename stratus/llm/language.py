@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import id_sample
+from stratus.llm.tables import id_sample, small_batches
 from stratus.llm.words import slices, text_bytes
 
 WIDTHS = (2, 3, 4)
@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     Texts that are null or hold no letter are ``und`` with score 0, as is every text when there is no network.
     """
 
-    docs = docs.drop("lang_pred", "score")
+    docs = small_batches(docs).drop("lang_pred", "score")
 
     def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = net.tables() if net else []

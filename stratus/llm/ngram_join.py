@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
-from stratus.llm.tables import staged
-from stratus.llm.words import mix, runs, slices, word_hashes
+from stratus.llm.tables import small_batches, staged
+from stratus.llm.words import expand, mix, runs, slices, squeeze, word_hashes
 
 COMMON = 1 << 20
 COUNTED_BITS = 40
+PACKED_GRAMS = 2_000_000
 LONG_COLUMN = 32
 TILE_ROWS = 1024
 BUCKET_ROWS = 256
@@ -62,42 +63,46 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     ranges = max(256, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shift, spread = np.uint64(64 - COUNTED_BITS), (1 << COUNTED_BITS) / ranges
 
+    def packed_codes(code: np.ndarray) -> pa.RecordBatch:
+        edges = np.searchsorted(code, np.ceil(np.arange(ranges + 1) * spread))
+        parts = [np.diff(code[a:b], prepend=int(np.ceil(r * spread))).astype(np.uint32) for r, (a, b) in enumerate(zip(edges, edges[1:]))]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.diff(edges).astype(np.int32)),
+                pa.array([squeeze(x) for x in parts], pa.binary()), *(pa.nulls(ranges, pa.int64()) for _ in range(3)),
+            ],
+            ["range", "codes", "packed", "doc_id", "n_shingles", "set_key"],
+        )
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and the leading bits of all n-grams, sorted and packed by range."""
-        for batch in slices(batches, limit=16 << 20):
-            sets = [s for part in slices(iter([batch])) for s in _sets(part.column("text"), words)]
+        held = []
+        for batch in slices(batches):
+            sets = _sets(batch.column("text"), words)
             n = len(sets)
             keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(n, dtype=np.int32) % ranges), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), keys],
                 ["range", "codes", "packed", "doc_id", "n_shingles", "set_key"],
             )
-            code = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]) >> shift).astype(np.int64)
-            edges = np.searchsorted(code, np.ceil(np.arange(ranges + 1) * spread))
-            parts = [np.diff(code[a:b], prepend=int(np.ceil(r * spread))).astype(np.uint32) for r, (a, b) in enumerate(zip(edges, edges[1:]))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.diff(edges).astype(np.int32)),
-                    pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) if len(x) else b"" for x in parts], pa.binary()),
-                    *(pa.nulls(ranges, pa.int64()) for _ in range(3)),
-                ],
-                ["range", "codes", "packed", "doc_id", "n_shingles", "set_key"],
-            )
+            held.append((np.concatenate([np.empty(0, np.uint64), *sets]) >> shift).astype(np.int64))
+            if sum(map(len, held)) > PACKED_GRAMS:
+                yield packed_codes(np.sort(np.concatenate(held)))
+                held = []
+        if held:
+            yield packed_codes(np.sort(np.concatenate(held)))
 
     def counted(key: tuple, table: pa.Table) -> pa.Table:
         """Pass document rows on, and count the n-grams of one range."""
         packed = table.filter(pc.is_valid(table.column("codes")))
-        codes = [
-            np.cumsum(np.frombuffer(pa.decompress(x, 4 * n, "zstd"), np.uint32), dtype=np.int64)
-            for x, n in zip(packed.column("packed").to_pylist(), packed.column("codes").to_pylist()) if n
-        ]
+        codes = [np.cumsum(expand(x, np.uint32), dtype=np.int64) for x in packed.column("packed").to_pylist()]
         code, held = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
         code, held = code[held > LONG_COLUMN] + int(np.ceil(key[0].as_py() * spread)), held[held > LONG_COLUMN]
         rows = table.filter(pc.is_null(table.column("codes"))).select(["doc_id", "n_shingles", "set_key"])
         often = pa.table({"code": pa.array(code, pa.int64()), "held": pa.array(held, pa.int64())})
         return pa.concat_tables([rows, often], promote_options="default").select(["doc_id", "n_shingles", "set_key", "code", "held"])
 
-    given = docs.where("doc_id is not null").select("doc_id", "text")
+    given = small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     seen = staged(
         given.mapInArrow(described, "range int, codes int, packed binary, doc_id long, n_shingles long, set_key long")
         .groupBy("range").applyInArrow(counted, "doc_id long, n_shingles long, set_key long, code long, held long"),

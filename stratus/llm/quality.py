@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import id_sample
+from stratus.llm.tables import id_sample, small_batches
 from stratus.llm.words import slices, text_bytes
 
 TERMS = 4096
@@ -115,4 +115,4 @@ def score_quality(docs: DataFrame, model: LabelledVectors | None, neighbours: in
             votes = vote(shared.value, term_counts(batch.column("text")), neighbours) if shared.value else np.full(len(batch), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.clip(votes, 0, 1), pa.float64())], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
+    return small_batches(docs).select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.tables import small_batches
 from stratus.llm.words import mix, runs, slices, sliding_min, text_bytes, word_hashes
 
 SEED_WORDS = 10
@@ -44,7 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Rows with the same ``doc_id`` are one document: they do not repeat each other, and what is removed
     from one is removed at the same place of the other. Rows without ``doc_id`` are left out.
     """
-    docs = docs.drop("n_words", "n_removed", "kept").where("doc_id is not null")
+    docs = small_batches(docs).drop("n_words", "n_removed", "kept").where("doc_id is not null")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

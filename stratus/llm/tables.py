@@ -22,6 +22,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """Have texts handed to Python 2,000 at a time: the default of 10,000 long texts fills a worker's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    return docs
+
+
 def id_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if fewer), chosen by the hash of their key."""
     total = df.count()
