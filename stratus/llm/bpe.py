@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from stratus.llm.tables import small_batches
 from stratus.llm.words import expand, hand_back, slices, squeeze, string_hashes, text_bytes
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
 

@@ -143,8 +143,10 @@ def squeeze(values: np.ndarray) -> bytes:
 
     The numbers' first bytes come first, then their second bytes and so on, which compresses well.
     """
+    if not len(values):
+        return b""
     planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
-    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def expand(value: bytes, kind: type = np.int32) -> np.ndarray:
