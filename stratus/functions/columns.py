@@ -83,5 +83,5 @@ def format_figure(value: str | Column, unit: str) -> Column:
     A missing figure reads ``nan``. The double goes through its shortest decimal text, so 0.35
     becomes 0.4, as a reader of the number expects.
     """
-    rounded = F.round(_col(value).cast("decimal(38,10)"), 1).cast("string")
+    rounded = F.round(_col(value).cast("decimal(38,20)"), 1).cast("string")
     return F.concat(F.coalesce(rounded, F.lit("nan")), F.lit(" " + unit))

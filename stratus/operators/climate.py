@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import MEASURES
-from stratus.operators.ordinals import dense_rank_rows
 
 
 def _day(df: DataFrame) -> DataFrame:
@@ -80,9 +79,9 @@ def city_month_ranking(curated: DataFrame) -> DataFrame:
         .groupBy(F.trunc(F.to_date("timestamp"), "month").alias("month"), "city_code")
         .agg(F.avg("temperature").alias("t_avg"))
     )
-    # One row per city and month reaches the ranking, which numbers each month's distinct
-    # means in range slices, so a month of many cities is not ranked in one task.
-    return dense_rank_rows(means, ["t_avg"], "rank", within=["month"], descending=["t_avg"])
+    # The window sees one row per city in each month.
+    warmest = Window.partitionBy("month").orderBy(F.desc("t_avg"))
+    return means.withColumn("rank", F.dense_rank().over(warmest))
 
 
 def yearly_city_extremes(curated: DataFrame) -> DataFrame:
@@ -113,19 +112,21 @@ def temperature_anomalies(curated: DataFrame, z: float = 3.0) -> DataFrame:
     """Hours whose temperature lies at least ``z`` population standard deviations from the
     mean of their city and calendar month over all years.
 
-    The statistics are window aggregates over (city, month of year): at most one row per hour
-    of that month across the years of history, so no partition grows with the table.
+    The statistics are one row per city and month of year, joined back to the hours, so the
+    hours themselves are not shuffled for them.
     """
     valued = curated.where(F.col("temperature").isNotNull()).withColumn(
         "_moy", F.month("timestamp")
     )
-    group = Window.partitionBy("city_code", "_moy")
-    scored = valued.select(
+    usual = valued.groupBy("city_code", "_moy").agg(
+        F.avg("temperature").alias("_mean"), F.stddev_pop("temperature").alias("_sd")
+    )
+    scored = valued.join(usual, ["city_code", "_moy"]).select(
         "city_code",
         "timestamp",
         "temperature",
-        F.avg("temperature").over(group).alias("_mean"),
-        F.stddev_pop("temperature").over(group).alias("_sd"),
+        "_mean",
+        "_sd",
     ).withColumn("score", (F.col("temperature") - F.col("_mean")) / F.col("_sd"))
     return scored.where((F.col("_sd") > 0) & (F.abs("score") >= F.lit(z))).select(
         "city_code", "timestamp", "temperature", "score"
@@ -201,15 +202,16 @@ def approx_temperature_percentiles(curated: DataFrame, accuracy: int = 10_000) -
 def city_pair_compare(curated: DataFrame, city_a: str | None = None, city_b: str | None = None) -> DataFrame:
     """Two cities' temperatures at the hours both have, with their difference.
 
-    By default the two cities with the most rows (ties to the smaller code); the choice is a
-    two-row relation, broadcast into semi-joins.
+    By default the two cities with the most rows (ties to the smaller code), a given one left
+    out; the choice is a two-row relation, broadcast into semi-joins.
     """
     if city_a is None or city_b is None:
-        counts = curated.groupBy("city_code").agg(F.count(F.lit(1)).alias("n"))
+        given = [c for c in (city_a, city_b) if c is not None]
+        counts = curated.where(~F.col("city_code").isin(given)).groupBy("city_code").agg(F.count(F.lit(1)).alias("n"))
         top = counts.orderBy(F.desc("n"), "city_code").limit(2)
         top = top.withColumn("_i", F.row_number().over(Window.orderBy(F.desc("n"), "city_code")))
         pick_a = F.broadcast(top.where(F.col("_i") == 1).select("city_code"))
-        pick_b = F.broadcast(top.where(F.col("_i") == 2).select("city_code"))
+        pick_b = F.broadcast(top.where(F.col("_i") == (2 if city_a is None else 1)).select("city_code"))
         rows_a = curated.join(pick_a, "city_code", "left_semi") if city_a is None else None
         rows_b = curated.join(pick_b, "city_code", "left_semi") if city_b is None else None
     else:

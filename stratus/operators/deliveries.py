@@ -82,10 +82,8 @@ def load_counts(cleansed: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("rows_read"),
         F.count(F.lit(1)).alias("rows_upserted"),
     )
-    return per_city.rollup("city_code").agg(
-        F.sum("rows_read").cast("bigint").alias("rows_read"),
-        F.sum("rows_upserted").cast("bigint").alias("rows_upserted"),
-    )
+    total = per_city.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_upserted")])
+    return per_city.unionByName(total.select(F.lit(None).cast("string").alias("city_code"), "*"))
 
 
 def late_arrivals(cleansed: DataFrame) -> DataFrame:

@@ -19,12 +19,18 @@ from stratus.schemas import DOCUMENT_TEXT_DDL, DOCUMENT_TYPED_DDL, HOURLY_FIELDS
 REASONS = ["not_ok_status", "not_json", "missing_field", "unequal_length", "bad_time", "bad_measure"]
 
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(payload: Column) -> Column:
+    """Nothing but one JSON value: the parsers stop after the first and ignore what follows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_json_object_with_keys(payload: str | Column) -> Column:
     """True when the text parses as a JSON object holding at least one key."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(F.size(F.json_object_keys(p)) > 0, F.lit(False))
+    return F.coalesce(F.size(F.json_object_keys(p)) > 0, F.lit(False)) & _is_one_value(p)
 
 
 def is_ok_answer(status: str = "status", payload: str = "payload") -> Column:
@@ -36,14 +42,14 @@ def parse_documents(responses: DataFrame, payload: str = "payload") -> DataFrame
     """Add the two parses of each payload as ``_doc_text`` and ``_doc``."""
     return responses.withColumn(
         "_doc_text", F.from_json(F.col(payload), DOCUMENT_TEXT_DDL, _PARSE_OPTIONS)
-    ).withColumn("_doc", F.from_json(F.col(payload), DOCUMENT_TYPED_DDL))
+    ).withColumn("_doc", F.from_json(F.col(payload), DOCUMENT_TYPED_DDL, _NUMBERS_ONLY))
 
 
 def _reason(status: str, payload: str) -> Column:
     text = F.col("_doc_text")
     typed = F.col("_doc")
     arrays = [F.col("_doc_text.hourly").getField(f) for f in HOURLY_FIELDS]
-    not_json = F.col(payload).isNull() | F.json_object_keys(F.col(payload)).isNull() | text.isNull()
+    not_json = F.col(payload).isNull() | F.json_object_keys(F.col(payload)).isNull() | text.isNull() | ~_is_one_value(F.col(payload))
     missing = (
         text.getField("latitude").isNull()
         | text.getField("longitude").isNull()

@@ -46,19 +46,3 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
     numbered = join_small(sliced.withColumn("_local", local).alias("_rows"), offsets.alias("_offsets"), on)
     position = F.col("_offsets._offset") + F.col("_rows._local")
     return numbered.select(*[F.col(f"_rows.{c}") for c in df.columns], position.cast("int").alias(name))
-
-
-def dense_rank_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = (),
-                    descending: Sequence[str] = ()) -> DataFrame:
-    """``df`` with ``name``: the dense rank of its ``order`` values within its ``within``
-    group (equal values share a rank, ranks have no gaps).
-
-    The distinct values are numbered (copies of a value collapse map-side first) and joined
-    back on group and value.
-    """
-    keys = [*within, *order]
-    values = df.select(*keys).distinct()
-    ranks = number_rows(values, order, name, within=within, descending=descending)
-    on = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_ranks.{c}")) for c in keys]
-    joined = df.alias("_rows").join(ranks.alias("_ranks"), on)
-    return joined.select(*[F.col(f"_rows.{c}") for c in df.columns], F.col(f"_ranks.{name}"))

@@ -8,6 +8,7 @@ the curated snapshot is imported as the starting table where a job updates curat
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from stratus.sources.cleansed import CSV_OPTIONS, scan_cleansed as scan, write_c
 from stratus.sources.curated import CuratedTable
 from stratus.sources.tables import archive_responses, city_registry, cleansed_readings, curated_hourly, table_path
 
+log = logging.getLogger(__name__)
+
 FLATTENED_COLUMNS = ["city_code", "timestamp", "latitude", "longitude", "temperature", "humidity",
                      "precipitation", "wind_speed", "response_id", "run_id", "pos"]
 
@@ -119,6 +122,8 @@ def catchup_dry_run(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPS
 def scan_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleansed row with the fixed schema, NaN read as NULL."""
     result = scan(spark, table_path(tables_dir, "cleansed_readings"), CLEANSED_SCHEMA, partitioned=False)
+    for row in result.unread_files.toLocalIterator():
+        log.warning("left out unreadable file %s", row["path"])
     return result.rows
 
 

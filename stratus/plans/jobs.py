@@ -58,8 +58,8 @@ def run_extract(spark: SparkSession, cities: DataFrame, transport, landing_dir:
     failed = answers.where(~is_ok_answer())
     failed = _stage(spark, failed.select("response_id", "city_code", "start_date", "end_date", "status", "error"),
                     f"{work_dir}/failed_fetches")
-    for row in failed.groupBy("status").count().collect():
-        log.warning("fetch failed: status %s for %d requests", row["status"], row["count"])
+    for row in failed.groupBy("status", "error").count().toLocalIterator():
+        log.warning("fetch failed: status %s, %s, for %d requests", row["status"], row["error"], row["count"])
     write_landing(ok, landing_dir, landing_run)
     return ExtractResult(read_landing(spark, landing_dir, runs=[landing_run]), failed)
 

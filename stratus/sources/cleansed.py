@@ -1,8 +1,9 @@
 """The cleansed layer: typed hourly rows per city, with the arrival order of each row.
 
-Written as Parquet (or headed CSV, as an option) partitioned by ``city_code``; writing a
-city replaces only that city's folder. The scan reads every file with the fixed schema and
-reports the files that gave no rows, so a file of another type is never dropped silently.
+Written as Parquet (or headed CSV, as an option) in one folder for each city; writing a city
+replaces only that city's folder. The scan reads every file with the fixed schema. It leaves out
+and reports files that cannot be read to the end, so neither a damaged file nor one of another
+type is dropped silently, in whole or in part.
 """
 
 from __future__ import annotations
@@ -18,12 +19,22 @@ from stratus.sources.tables import normalize_measures
 
 # Headed CSV: NULL is written as \N so that an empty string stays an empty string.
 CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "nanValue": "NaN",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "multiLine": "true", "escape": '"',
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
 
 
+FOLDER = "city"
+
+
 def write_cleansed(rows: DataFrame, cleansed_dir: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by city, replacing only the cities present in ``rows``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("city_code")
+    """Write rows by city, replacing only the cities present in ``rows``.
+
+    Rows are gathered by city first, a large city over several tasks, so that a city gets few
+    files. The code itself stays in the files: a folder name cannot tell an empty one from NULL.
+    """
+    by_city = rows.withColumn(FOLDER, F.col("city_code")).hint("rebalance", F.col(FOLDER))
+    writer = by_city.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(cleansed_dir)
     else:
@@ -40,8 +51,8 @@ def scan_cleansed(spark: SparkSession, cleansed_dir: str, schema: T.StructType,
                   partitioned: bool = True) -> CleansedScan:
     """Read every cleansed file with ``schema``, NaN measures read as NULL.
 
-    Unreadable files are skipped; ``unread_files`` lists every file that gave no row, so a
-    caller can report them. An absent or empty folder gives no rows.
+    ``unread_files`` lists the files left out: those that gave no row and, for Parquet, those that
+    gave fewer rows than their footer counts. An absent or empty folder gives no rows.
     """
     if not path_exists(spark, cleansed_dir):
         empty = spark.createDataFrame([], schema)
@@ -53,7 +64,6 @@ def scan_cleansed(spark: SparkSession, cleansed_dir: str, schema: T.StructType,
         df = reader.options(**CSV_OPTIONS).csv(cleansed_dir)
     else:
         df = reader.parquet(cleansed_dir)
-    rows = normalize_measures(df.select(*[f.name for f in schema.fields]))
     suffix = "*.csv" if fmt == "csv" else "*.parquet"
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -61,6 +71,15 @@ def scan_cleansed(spark: SparkSession, cleansed_dir: str, schema: T.StructType,
     )
     # The scan reports file paths URI-encoded; the listing gives them plain.
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    read = df.select(decoded.alias("path")).distinct()
-    unread = files.join(read, "path", "left_anti")
-    return CleansedScan(rows, unread)
+    names = [f.name for f in schema.fields]
+    located = df.select(*names, decoded.alias("_path"))
+    # Hashing every column makes the scan read each to the end.
+    read = located.groupBy("_path").agg(F.count_if(F.xxhash64(*names) != 0).alias("_read"))
+    if fmt != "csv":
+        # Without columns only the footers are read.
+        held = df.select(decoded.alias("_path")).groupBy("_path").agg(F.count(F.lit(1)).alias("_held"))
+        read = read.join(held, "_path").where("_read = _held")
+    whole = read.select("_path")
+    unread = files.join(whole, files["path"] == whole["_path"], "left_anti")
+    rows = located.join(unread.select(F.col("path").alias("_path")), "_path", "left_anti")
+    return CleansedScan(normalize_measures(rows.select(*names)), unread)

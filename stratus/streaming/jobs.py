@@ -9,6 +9,8 @@ late rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,8 @@ from stratus.operators.climate import daily_city_summary
 from stratus.operators.documents import is_ok_answer, rows_from_landing, with_validation
 from stratus.schemas import CLEANSED_SCHEMA, RESPONSE_SCHEMA
 from stratus.sources.curated import MONTH, CuratedTable, month_of
-from stratus.sources.landing import LANDING_SCHEMA, path_exists
+from stratus.sources.landing import LANDING_SCHEMA
+from stratus.sources.versions import current_version, publish_version
 
 QUARANTINE_COLUMNS = ["response_id", "run_id", "city_code", "reason", "payload", "fetched_at"]
 
@@ -136,15 +139,15 @@ def latest_reading(spark: SparkSession, cleansed_dir: str, out_dir: str, checkpo
         rows = batch.select(*[nan_to_null(c).alias(c) if c in VALUE_COLUMNS[2:] else F.col(c) for c in batch.columns])
         candidates = rows.groupBy("city_code").agg(F.max_by(F.struct(*carried), order).alias("_c"))
         candidates = candidates.select("city_code", *[F.col(f"_c.{c}").alias(c) for c in carried])
-        stored_path = f"{out_dir}/current"
+        stored = current_version(spark, out_dir)
         both = candidates
-        if path_exists(spark, stored_path):
-            both = candidates.unionByName(spark.read.parquet(stored_path))
+        if stored:
+            both = candidates.unionByName(spark.read.parquet(f"{out_dir}/{stored['folder']}"))
         best = both.groupBy("city_code").agg(F.max_by(F.struct(*carried), order).alias("_c")).select(
             "city_code", *[F.col(f"_c.{c}").alias(c) for c in carried])
-        staged = f"{out_dir}/batch={batch_id}"
-        best.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(stored_path)
+        folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+        best.write.parquet(f"{out_dir}/{folder}")
+        publish_version(spark, out_dir, {"folder": folder})
 
     writer = _cleansed_source(spark, cleansed_dir).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir)
@@ -153,7 +156,7 @@ def latest_reading(spark: SparkSession, cleansed_dir: str, out_dir: str, checkpo
 
 def read_latest_reading(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-city latest readings maintained by :func:`latest_reading`."""
-    return spark.read.parquet(f"{out_dir}/current").select(
+    return spark.read.parquet(f"{out_dir}/{current_version(spark, out_dir)['folder']}").select(
         "city_code", F.col("timestamp").alias("latest_ts"), "temperature", "humidity", "precipitation", "wind_speed"
     )
 

@@ -12,12 +12,13 @@ from stratus.schemas import CITY_SCHEMA, CURATED_SCHEMA
 from stratus.sources.archive import FileArchive
 from stratus.sources.curated import CuratedTable
 
+# Made up for these tests.
 CITIES = [
-    (1, "Ha_Noi", "Ha Noi", "VN", 21.0285, 105.8542, 8400000, True),
-    (2, "Tokyo", "Tokyo", "JP", 35.6762, 139.6503, 13960000, True),
-    (3, "New_York", "New York", "US", 40.7128, -74.006, 8336000, False),
-    (4, "Paris", "Paris", "FR", 48.8566, 2.3522, 2161000, True),
-    (5, "Sydney", "Sydney", "AU", -33.8688, 151.2093, 5312000, False),
+    (11, "Orvik", "Orvik", "Norland", 61.5, 9.25, 120000, True),
+    (12, "Salbera", "Salbera", "Costera", -12.75, -70.5, 45000, False),
+    (13, "Tenzu", "Tenzu", "Hokanda", 35.25, 133.0, None, False),
+    (14, "Maruel", "Maruel", "Valonne", 47.0, 3.5, 9000, True),
+    (15, "Quindry", "Quindry", "Austra", -30.25, 140.75, 300000, False),
 ]
 
 
@@ -26,12 +27,12 @@ def _row(city, ts, temp=1.0):
 
 
 STORED = [
-    _row("Ha_Noi", dt.datetime(2024, 3, 7, 13)),
-    _row("Ha_Noi", dt.datetime(2024, 3, 1, 0)),
-    ("Tokyo", dt.datetime(2024, 3, 9, 23), 0.0, 0.0, None, None, None, None),
-    _row("Tokyo", dt.datetime(2024, 3, 9, 1)),
-    _row("New_York", dt.datetime(2024, 3, 10, 0)),
-    _row("Paris", dt.datetime(2024, 3, 11, 5)),
+    _row("Orvik", dt.datetime(2024, 3, 7, 13)),
+    _row("Orvik", dt.datetime(2024, 3, 1, 0)),
+    ("Salbera", dt.datetime(2024, 3, 9, 23), 0.0, 0.0, None, None, None, None),
+    _row("Salbera", dt.datetime(2024, 3, 9, 1)),
+    _row("Tenzu", dt.datetime(2024, 3, 10, 0)),
+    _row("Maruel", dt.datetime(2024, 3, 11, 5)),
     _row("Oslo", dt.datetime(2024, 1, 1, 0)),
 ]
 
@@ -43,9 +44,9 @@ def test_plan_starts_each_city_from_its_own_mark(spark):
             catchup_plan(cities, curated, dt.date(2024, 3, 10)).collect()}
     end = dt.date(2024, 3, 10)
     assert plan == {
-        "Ha_Noi": (dt.date(2024, 3, 7), end),
-        "Tokyo": (dt.date(2024, 3, 9), end),
-        "Sydney": (dt.date(2016, 1, 1), end),
+        "Orvik": (dt.date(2024, 3, 7), end),
+        "Salbera": (dt.date(2024, 3, 9), end),
+        "Quindry": (dt.date(2016, 1, 1), end),
     }
 
 
@@ -75,20 +76,20 @@ def _document(days: int, start: dt.datetime, temp: float) -> dict:
 def test_catchup_over_a_folder_of_documents(spark, scratch):
     docs = os.path.join(scratch, "docs")
     os.makedirs(docs)
-    # Made-up archive documents for two cities; Tokyo has none and gets a 404.
-    for city, temp in (("Ha_Noi", 20.0), ("Sydney", 15.0)):
+    # Made-up archive documents for two cities; Salbera has none and gets a 404.
+    for city, temp in (("Orvik", 20.0), ("Quindry", 15.0)):
         with open(os.path.join(docs, f"{city}.json"), "w", encoding="utf-8") as fh:
             json.dump(_document(12, dt.datetime(2024, 3, 1), temp), fh)
-    cities = spark.createDataFrame([c for c in CITIES if c[1] in ("Ha_Noi", "Tokyo", "Sydney")], CITY_SCHEMA)
+    cities = spark.createDataFrame([c for c in CITIES if c[1] in ("Orvik", "Salbera", "Quindry")], CITY_SCHEMA)
     table = CuratedTable(spark, os.path.join(scratch, "curated"), os.path.join(scratch, "work"))
-    table.replace_all(spark.createDataFrame([_row("Ha_Noi", dt.datetime(2024, 3, 7, 13), 99.0)], CURATED_SCHEMA))
+    table.replace_all(spark.createDataFrame([_row("Orvik", dt.datetime(2024, 3, 7, 13), 99.0)], CURATED_SCHEMA))
     result = jobs.run_catchup(spark, cities, table, FileArchive(docs), os.path.join(scratch, "landing"),
                               os.path.join(scratch, "run"), landing_run=7, as_of=dt.date(2024, 3, 10))
     rows = table.read()
     per_city = {r["city_code"]: r["rows_upserted"] for r in result.upserted_per_city.collect()}
-    # The documents cover 1 to 12 March and are cut to the requested days: Ha_Noi resumes on
-    # the day of its mark (7 to 10 March), Sydney asks from the first day of history.
-    assert per_city == {"Ha_Noi": 4 * 24, "Sydney": 10 * 24, None: 14 * 24}
-    assert rows.where("city_code = 'Ha_Noi' AND timestamp = '2024-03-07 13:00:00'").first()["temperature"] == 20.0
+    # The documents cover 1 to 12 March and are cut to the requested days: Orvik resumes on
+    # the day of its mark (7 to 10 March), Quindry asks from the first day of history.
+    assert per_city == {"Orvik": 4 * 24, "Quindry": 10 * 24, None: 14 * 24}
+    assert rows.where("city_code = 'Orvik' AND timestamp = '2024-03-07 13:00:00'").first()["temperature"] == 20.0
     assert rows.count() == 14 * 24
     assert result.plan.count() == 3

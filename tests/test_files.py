@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pandas as pd
 import pytest
 
 from stratus.plans import jobs
-from stratus.schemas import CLEANSED_SCHEMA, RESPONSE_SCHEMA
+from stratus.schemas import CURATED_SCHEMA, CLEANSED_SCHEMA, RESPONSE_SCHEMA
 from stratus.sources.cleansed import CSV_OPTIONS, scan_cleansed
 from stratus.sources.curated import CuratedTable
 from stratus.sources.landing import read_landing, write_landing
@@ -48,8 +49,8 @@ def _cleansed_frame(humidity_dtype):
 def test_unreadable_and_foreign_files_are_reported_not_dropped(spark, scratch):
     folder = os.path.join(scratch, "cleansed")
     os.makedirs(folder)
-    _cleansed_frame("float64").to_parquet(os.path.join(folder, "good.parquet"), index=False)
-    _cleansed_frame("int64").to_parquet(os.path.join(folder, "integer_humidity.parquet"), index=False)
+    _cleansed_frame("float64").to_parquet(os.path.join(folder, "good.parquet"), index=False, coerce_timestamps="us")
+    _cleansed_frame("int64").to_parquet(os.path.join(folder, "integer_humidity.parquet"), index=False, coerce_timestamps="us")
     with open(os.path.join(folder, "garbage.parquet"), "wb") as fh:
         fh.write(b"this is not parquet")
     scan = scan_cleansed(spark, folder, CLEANSED_SCHEMA, partitioned=False)
@@ -63,9 +64,9 @@ def test_unreadable_and_foreign_files_are_reported_not_dropped(spark, scratch):
 
 def test_garbage_in_curated_raises(spark, scratch):
     table = CuratedTable(spark, os.path.join(scratch, "curated"), os.path.join(scratch, "w"))
-    table.ensure()
-    month = os.path.join(table.path, "obs_month=202401")
-    os.makedirs(month, exist_ok=True)
+    row = ("A", dt.datetime(2024, 1, 1), 1.0, 2.0, 1.0, 1.0, 1.0, 1.0)
+    table.merge(spark.createDataFrame([row], CURATED_SCHEMA))
+    month = glob.glob(os.path.join(table.path, "*", "obs_month=202401"))[0]
     with open(os.path.join(month, "bad.parquet"), "wb") as fh:
         fh.write(b"not parquet at all")
     with pytest.raises(Exception):

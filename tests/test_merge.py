@@ -134,7 +134,8 @@ def _layout_by_hand(path):
     """Rows, cities, files and bytes per month folder, read file by file with pyarrow."""
     import pyarrow.parquet as pq
     out = {}
-    for folder in sorted(glob.glob(os.path.join(path, "obs_month=*"))):
+    # The newest folder of a month is the one in use.
+    for folder in sorted(glob.glob(os.path.join(path, "write=*", "obs_month=*")), key=os.path.getmtime):
         month = folder.rsplit("=", 1)[1]
         if not month.isdigit():
             continue
