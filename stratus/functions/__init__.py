@@ -2,7 +2,6 @@
 
 from stratus.functions.columns import (
     city_code_from_file,
-    epoch_hours,
     epoch_seconds,
     format_figure,
     is_document_time,
@@ -16,7 +15,6 @@ from stratus.functions.columns import (
 
 __all__ = [
     "city_code_from_file",
-    "epoch_hours",
     "epoch_seconds",
     "format_figure",
     "is_document_time",

@@ -56,11 +56,6 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.expr(f"timestampdiff(SECOND, {_EPOCH}, {_sql(ts)})")
 
 
-def epoch_hours(ts: str | Column) -> Column:
-    """Whole hours since 1970-01-01 of a zoneless timestamp."""
-    return F.floor(epoch_seconds(ts) / 3600).cast("bigint")
-
-
 def _sql(c: str | Column) -> str:
     if isinstance(c, str):
         return f"`{c}`"
