@@ -100,6 +100,11 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                     yield _row(range=r, block=name, steps=squeeze(steps), lengths=squeeze(np.diff(ends).astype(np.int32)), letters=squeeze(data))
 
     def encoded(table: pa.Table) -> pa.Table:
+        ids = encoded_once(table)
+        hand_back()
+        return ids
+
+    def encoded_once(table: pa.Table) -> pa.Table:
         """Encode each distinct word of a range once, for all blocks."""
         lengths = [expand(x) for x in table.column("lengths").to_pylist()]
         letters = np.concatenate([expand(x, np.uint8) for x in table.column("letters").to_pylist()])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.components import components
 from stratus.llm.tables import small_batches, staged
-from stratus.llm.words import expand, mix, runs, slices, squeeze, word_hashes
+from stratus.llm.words import expand, hand_back, mix, pieces, runs, slices, squeeze, word_hashes
 
 COMMON = 1 << 20
 COUNTED_BITS = 40
@@ -116,7 +116,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
         """The first n-grams of every distinct set. A common one is tied here, and goes on once for a piece."""
         known, held = common.value
         for batch in slices(batches, limit=4 << 20):
-            sets = {_set_key(s): s for part in slices(iter([batch])) for s in _sets(part.column("text"), words) if len(s)}
+            sets = {_set_key(s): s for part in pieces(batch) for s in _sets(part.column("text"), words) if len(s)}
             if not sets:
                 continue
             gram, key, size, often = [], [], [], []
@@ -214,10 +214,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     )
 
     def linked(table: pa.Table) -> pa.Table:
+        links = overlaps(table)
+        hand_back()
+        return links
+
+    def overlaps(table: pa.Table) -> pa.Table:
         """Exact overlaps of the rows of each tile; links are kept as a tree for each connected group."""
         table = table.combine_chunks()
         rows = table.to_batches()[0]
-        sets = [s for part in slices(iter([rows])) for s in _sets(part.column("text"), words)]
+        sets = [s for part in pieces(rows) for s in _sets(part.column("text"), words)]
         key, tile = rows.column("set_key").to_numpy(), rows.column("tile").to_numpy()
         true_key = np.array([_set_key(s) if len(s) else 0 for s in sets])
         size = np.array([len(s) for s in sets])

@@ -57,18 +57,23 @@ def hand_back() -> None:
         trim(0)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``limit`` bytes of text, or a single longer one."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        if not len(sizes):
-            continue
+def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``limit`` bytes of text, or a single longer one."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    if len(sizes):
         part = np.cumsum(sizes, dtype=np.int64) // limit
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The pieces of a task's batches, with freed memory handed back after large batches and at the end."""
+    for batch in batches:
+        yield from pieces(batch, column, limit)
         if batch.nbytes > 4 * limit:
             hand_back()
+    hand_back()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +85,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array, any_case: bool = False) -> Words:
-    """Hash every word; ``any_case`` reads A-Z as a-z."""
+    """Hash every word; ``any_case`` reads A-Z as a-z. Hashing takes 40 times a text's memory, so texts are hashed in slices."""
+    parts = [_hashed(part.column("text"), any_case) for part in pieces(pa.record_batch([texts], ["text"]))]
+    counts = np.concatenate([np.empty(0, np.int64), *(p.counts for p in parts)])
+    return Words(np.concatenate([np.empty(0, np.uint64), *(p.hashes for p in parts)]), np.append(0, np.cumsum(counts)))
+
+
+def _hashed(texts: pa.Array, any_case: bool) -> Words:
     data, offsets = text_bytes(texts)
     solid = _SOLID[data]
     begins = np.empty(len(data) + 1, bool)
