@@ -8,6 +8,7 @@ encoded once, and its ids go back to the blocks that hold it, where they are put
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,7 @@ def read_tokenizer(path: str) -> str:
 
 @lru_cache(maxsize=1)
 def _tokenizer(content: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -162,12 +164,13 @@ def piece_table(tokenizer_json: str) -> pa.Array:
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; bytes that are not UTF-8 become U+FFFD.
 
-    The id-to-piece table has one entry for each id of the vocabulary and travels with the task.
+    The id-to-piece table has one entry for each id of the vocabulary and is broadcast.
     Null or empty ids give an empty text.
     """
+    table = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_json))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_table(tokenizer_json)
+        pieces = table.value
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
@@ -177,5 +180,6 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
                     data = np.frombuffer(found.buffers()[2], np.uint8)[: pc.sum(pc.binary_length(found)).as_py()].tobytes() if found is not None else b""
                     texts.append(data.decode("utf-8", "replace"))
                 yield some.append_column("decoded", pa.array(texts, pa.string()))
+        hand_back()
 
     return encoded.mapInArrow(joined, encoded.select("*", F.lit("").alias("decoded")).schema)
