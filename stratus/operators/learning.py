@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from stratus.session import shared_dir
 
 log = logging.getLogger("stratus.learning")
 HOUR = 3600
+SAME_DISTANCE = 1e-9
 
 
 def _at_offset(column: str, seconds: int) -> Column:
@@ -61,65 +63,60 @@ def monthly_profiles(curated: DataFrame) -> DataFrame:
     return wide.where(complete).select("city_code", F.array(*months).alias("features"))
 
 
-def _assigned(feats: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Each city with its nearest center (the lowest index among equally near ones) and the
-    distance to it, computed in Spark expressions with the ``k`` centers as literals."""
+def _assigned(cities: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
+    """Each city with its cluster, the distance to that cluster's center and whether it ``moved``.
+
+    A city leaves its cluster only for a center that is nearer by more than ``SAME_DISTANCE``, so
+    rounding never moves one. The ``k`` centers are literals of the Spark expressions.
+    """
     x = F.col("features")
-    pairs = []
-    for c, center in enumerate(centers):
-        squared = sum(((x[i] - F.lit(float(v))) ** 2 for i, v in enumerate(center)), F.lit(0.0))
-        pairs.append(F.struct(squared.alias("d"), F.lit(c).alias("c")))
-    best = pairs[0] if len(pairs) == 1 else F.least(*pairs)
-    return feats.select("city_code", "features", best["c"].cast("int").alias("cluster"),
-                        F.sqrt(best["d"]).alias("dist"))
+    away = {c: F.sqrt(sum(((x[i] - F.lit(float(v))) ** 2 for i, v in enumerate(center)), F.lit(0.0)))
+            for c, center in centers.items()}
+    ranked = [F.struct(d.alias("dist"), F.lit(c).alias("cluster")) for c, d in away.items()]
+    best = ranked[0] if len(ranked) == 1 else F.least(*ranked)
+    own = F.coalesce(*[F.when(F.col("cluster") == c, d) for c, d in away.items()])
+    placed = cities.select("city_code", "features", "cluster", own.alias("own"), best.alias("best"))
+    moved = F.coalesce(F.col("own") - F.col("best.dist") > SAME_DISTANCE, F.lit(True))
+    return placed.select(
+        "city_code", "features", F.when(moved, F.col("best.cluster")).otherwise(F.col("cluster")).alias("cluster"),
+        F.when(moved, F.col("best.dist")).otherwise(F.col("own")).alias("dist"), moved.alias("moved"),
+    )
 
 
-def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster cities by their monthly mean temperatures.
 
-    Spark's k-means (k-means|| start) gives the first centers; Lloyd steps then run to a fixed
-    point, so every city is nearest to its own cluster's centroid and each centroid is the
-    mean of its members. A cluster left empty is re-seeded with the city farthest from its
-    centroid, so all ``k`` clusters are used when at least ``k`` cities remain. Each step
-    sends the ``k`` centers to the tasks as literals of the distance expressions; only ``k``
-    rows of statistics come back.
+    Spark's k-means (k-means|| start) gives the first centers; further steps run until no city
+    changes its cluster, so every city is nearest to its own cluster's centroid and each centroid
+    is the mean of its members. Every step brings the cities nearer to their centers, so the
+    steps end. An empty cluster gets the city farthest from its centroid among those that do not
+    leave their cluster empty: all ``k`` clusters are used when at least ``k`` cities remain,
+    also when cities share a profile. Only ``k`` rows of statistics come back from a step.
     """
-    spark = curated.sparkSession
-    shared_dir(spark)
-    feats = monthly_profiles(curated).checkpoint(eager=True)
-    n = feats.count()
-    if n == 0:
-        return spark.createDataFrame([], "city_code string, cluster int, features array<double>")
-    if n <= k:
-        ranked = feats.withColumn("cluster", (F.row_number().over(Window.orderBy("city_code")) - 1).cast("int"))
-        return ranked.select("city_code", "cluster", "features")
-    prepared = feats.select("city_code", "features", F.col("features").alias("_a"))
-    prepared = prepared.select("city_code", "features",
-                               *[F.col("_a")[i].alias(f"f{i}") for i in range(12)])
-    assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(12)], outputCol="v")
-    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=max_iter, tol=0.0).fit(assembler.transform(prepared))
-    centers = np.array([c for c in model.clusterCenters()], dtype=float)
-    assigned = None
-    for _ in range(max_iter):
-        assigned = _assigned(feats, centers).checkpoint(eager=True)
-        stats = assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(12)],
+    shared_dir(curated.sparkSession)
+    cities = monthly_profiles(curated).withColumn("cluster", F.lit(None).cast("int")).checkpoint(eager=True)
+    if cities.isEmpty():
+        return cities.select("city_code", "cluster", "features")
+    # The row solver copes with fewer distinct profiles than clusters; the block solver fails.
+    model = KMeans(k=k, seed=seed, featuresCol="v", solver="row").fit(cities.select(array_to_vector("features").alias("v")))
+    centers = dict(enumerate(model.clusterCenters()))
+    centered = False  # whether the centers are the means of the clusters
+    while True:
+        cities = _assigned(cities, centers).checkpoint(eager=True)
+        stats = cities.groupBy("cluster").agg(
+            F.max("moved").alias("moved"), F.min_by("city_code", F.struct("dist", "city_code")).alias("nearest"),
+            F.array(*[F.avg(F.col("features")[i]) for i in range(12)]).alias("mean"),
         ).collect()
-        new = centers.copy()
-        used = set()
-        for row in stats:
-            new[row["cluster"]] = [row[f"m{i}"] for i in range(12)]
-            used.add(row["cluster"])
-        empty = [c for c in range(k) if c not in used]
-        if empty:
-            far = assigned.orderBy(F.desc("dist"), "city_code").limit(len(empty)).collect()
-            for c, row in zip(empty, far):
-                new[c] = np.array(row["features"], dtype=float)
-        elif np.array_equal(new, centers):
-            break
-        centers = new
-    return assigned.select("city_code", "cluster", "features")
+        centers = {row["cluster"]: np.array(row["mean"]) for row in stats}
+        empty = [c for c in range(k) if c not in centers]
+        free = cities.where(~F.col("city_code").isin([row["nearest"] for row in stats]))
+        founders = free.orderBy(F.desc("dist"), "city_code").limit(len(empty)).collect() if empty else []
+        if centered and not founders and not any(row["moved"] for row in stats):
+            return cities.select("city_code", "cluster", "features")
+        for c, city in zip(empty, founders):
+            centers[c] = np.array(city["features"])
+            cities = cities.withColumn("cluster", F.when(F.col("city_code") == city["city_code"], c).otherwise(F.col("cluster")))
+        centered = not founders
 
 
 # ---------------------------------------------------------------------------------------

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import join_small
 from stratus.session import shared_dir
 
 SLICE = "_slice"
@@ -43,6 +42,6 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
     local = F.row_number().over(Window.partitionBy(*within, SLICE).orderBy(*sort))
     # A NULL group is a group of its own, so the keys match NULL-safely.
     on = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_offsets.{c}")) for c in [*within, SLICE]]
-    numbered = join_small(sliced.withColumn("_local", local).alias("_rows"), offsets.alias("_offsets"), on)
+    numbered = sliced.withColumn("_local", local).alias("_rows").join(offsets.alias("_offsets"), on)
     position = F.col("_offsets._offset") + F.col("_rows._local")
     return numbered.select(*[F.col(f"_rows.{c}") for c in df.columns], position.cast("int").alias(name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from stratus.operators.documents import (
     rows_from_landing,
     with_validation,
 )
-from stratus.operators.joins import join_small
 from stratus.operators.requests import backfill_requests, catchup_plan, city_watermarks, successful_responses
 from stratus.schemas import FLATTENED_SCHEMA
 from stratus.sources.archive import fetch_history
@@ -147,7 +147,7 @@ def run_catchup(spark: SparkSession, cities: DataFrame, curated: CuratedTable, t
     landed = read_landing(spark, landing_dir, runs=[landing_run])
     rows, rejected = rows_from_landing(landed, city_from="city_code")
     ranges = plan.select("city_code", F.col("start_date").alias("_from"), F.col("end_date").alias("_to"))
-    dated = join_small(rows, ranges, "city_code")
+    dated = rows.join(ranges, "city_code")
     day = F.to_date("timestamp")
     batch = dated.where((day >= F.col("_from")) & (day <= F.col("_to"))).drop("_from", "_to")
     batch = _stage(spark, batch, f"{work_dir}/batch")
@@ -181,8 +181,7 @@ def catchup_dry_run(cities: DataFrame, curated: DataFrame, transport, as_of: dt.
 
 
 def catchup_until_current(spark: SparkSession, cities: DataFrame, curated: CuratedTable, transport,
-                          landing_dir: str, work_dir: str, first_run: int, as_of: dt.date | None = None,
-                          max_rounds: int = 50) -> DataFrame:
+                          landing_dir: str, work_dir: str, first_run: int, as_of: dt.date | None = None) -> DataFrame:
     """Repeat catch-up rounds until a round moves no configured city's mark.
 
     Returns one row per configured city: its mark before the first round, after the last
@@ -194,7 +193,7 @@ def catchup_until_current(spark: SparkSession, cities: DataFrame, curated: Curat
 
     history = f"{work_dir}/marks"
     marks(0).write.mode("overwrite").parquet(f"{history}/round=0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         run_catchup(spark, cities, curated, transport, landing_dir, f"{work_dir}/round-{round_no}",
                     first_run + round_no - 1, as_of)
         marks(round_no).drop("round").write.mode("overwrite").parquet(f"{history}/round={round_no}")
@@ -204,8 +203,6 @@ def catchup_until_current(spark: SparkSession, cities: DataFrame, curated: Curat
         moved = now.join(before, "city_code").where(~F.col("n.max_ts").eqNullSafe(F.col("b.max_ts"))).count()
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"marks still moving after {max_rounds} catch-up rounds")
     seen = spark.read.parquet(history)
     w = Window.partitionBy("city_code").orderBy("round")
     steps = seen.withColumn("_prev", F.lag("max_ts").over(w)).withColumn(

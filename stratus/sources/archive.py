@@ -23,7 +23,7 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.config import LANDING_SUFFIX
@@ -32,17 +32,34 @@ from stratus.schemas import RESPONSE_SCHEMA
 ANSWER_DDL = "status int, error string, payload string, fetched_at timestamp_ntz"
 
 
+def request_columns(run_id: int) -> list[Column]:
+    """The columns of an answer row that come from its request."""
+    return [
+        F.xxhash64(F.lit(run_id), "city_code", "start_date", "end_date").alias("response_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.col("city_code"),
+        F.concat("city_code", F.lit(LANDING_SUFFIX)).alias("file_name"),
+        F.col("start_date"),
+        F.col("end_date"),
+    ]
+
+
 class RecordedArchive:
     """Answers recorded earlier (one row per answer, :data:`RESPONSE_SCHEMA`)."""
 
     def __init__(self, answers: DataFrame):
         self.answers = answers
 
-    def fetch(self, requests: DataFrame, run_id: int | None = None) -> DataFrame:
-        asked = requests.select("city_code").distinct()
-        return self.answers.join(asked, "city_code", "left_semi").select(
-            *[F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA.fields]
+    def fetch(self, requests: DataFrame, run_id: int) -> DataFrame:
+        """The recorded answers of the requested cities, and a row without status for each
+        request whose city has none."""
+        columns = [F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA.fields]
+        found = self.answers.join(requests, "city_code", "left_semi")
+        missed = requests.join(self.answers, "city_code", "left_anti").select(
+            *request_columns(run_id), F.lit(None).alias("status"), F.lit("no recorded answer").alias("error"),
+            F.lit(None).alias("payload"), F.lit(None).alias("fetched_at"),
         )
+        return found.select(*columns).unionByName(missed.select(*columns))
 
 
 class PerRequestArchive:
@@ -72,14 +89,7 @@ class PerRequestArchive:
 
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in requests.schema.fields)
         answered = requests.repartition(partitions).mapInPandas(send, f"{fields}, {ANSWER_DDL}")
-        key = F.xxhash64(F.lit(run_id), "city_code", "start_date", "end_date")
-        return answered.select(
-            key.alias("response_id"),
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            "city_code",
-            F.concat("city_code", F.lit(LANDING_SUFFIX)).alias("file_name"),
-            "start_date", "end_date", "status", "error", "payload", "fetched_at",
-        )
+        return answered.select(*request_columns(run_id), "status", "error", "payload", "fetched_at")
 
 
 class HttpArchive(PerRequestArchive):

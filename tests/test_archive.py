@@ -7,8 +7,8 @@ import datetime as dt
 import json
 
 from stratus.operators.requests import backfill_requests, successful_responses
-from stratus.schemas import CITY_SCHEMA
-from stratus.sources.archive import PerRequestArchive, fetch_history
+from stratus.schemas import CITY_SCHEMA, RESPONSE_SCHEMA
+from stratus.sources.archive import PerRequestArchive, RecordedArchive, fetch_history
 
 BASE = {"latitude": 1.0, "longitude": 2.0, "hourly": {"time": [], "temperature_2m": [],
         "relative_humidity_2m": [], "precipitation": [], "wind_speed_10m": []}}
@@ -43,6 +43,17 @@ def test_each_request_gets_one_answer_and_failures_do_not_stop_others(spark):
     assert first["file_name"] == "A_raw.json" and first["run_id"] == 3
 
 
+def test_recorded_archive_reports_requests_without_an_answer(spark):
+    cities = spark.createDataFrame([(i, c, c, "X", 0.0, 0.0, None, False) for i, c in enumerate("AB")], CITY_SCHEMA)
+    day = dt.date(2024, 1, 1)
+    recorded = spark.createDataFrame(
+        [(i, 1, c, f"{c}_raw.json", day, day, 200, None, json.dumps(BASE), None) for i, c in enumerate("AAZ")], RESPONSE_SCHEMA
+    )
+    answers = fetch_history(backfill_requests(cities, day), RecordedArchive(recorded), run_id=3)
+    got = sorted((r["city_code"], r["status"] or 0, r["error"]) for r in answers.collect())
+    assert got == [("A", 200, None), ("A", 200, None), ("B", 0, "no recorded answer")]
+
+
 def test_backfill_requests_cover_history_in_utc(spark):
     cities = spark.createDataFrame([(1, "A", "A", "X", 1.5, 2.5, None, False)], CITY_SCHEMA)
     r = backfill_requests(cities, dt.date(2027, 1, 8)).first()

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from stratus.operators import learning
 from stratus.schemas import CURATED_SCHEMA
@@ -42,6 +43,18 @@ def test_climate_clusters_reach_a_fixed_point(spark):
         assert all(own <= np.linalg.norm(x[r["city_code"]] - c) + 1e-6 for c in centroids.values())
 
 
+@pytest.mark.parametrize("cities,used", [(10, 8), (8, 8), (3, 3), (0, 0)])
+def test_clusters_are_all_used_when_cities_share_profiles(spark, cities, used):
+    rows = [(f"C{c}", dt.datetime(2024, m, 1), 0.0, 0.0, c % 5 * 3.1 + m / 7, None, None, None)
+            for c in range(cities) for m in range(1, 13)]
+    got = learning.climate_clusters(spark.createDataFrame(rows, CURATED_SCHEMA), k=8).collect()
+    assert len(got) == cities and len({r["cluster"] for r in got}) == used
+    profiles = {}
+    for r in got:
+        profiles.setdefault(r["cluster"], set()).add(tuple(r["features"]))
+    assert all(len(p) == 1 for p in profiles.values())  # five profiles fit eight clusters exactly
+
+
 def _hourly_rows(hours=24 * 120, cities=3):
     rnd = random.Random(5)
     rows = []
