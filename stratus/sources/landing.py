@@ -7,7 +7,7 @@ received and the run that made the request. Records are JSON lines under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,9 @@ from stratus.schemas import RESPONSE_SCHEMA
 LANDING_SCHEMA = T.StructType(RESPONSE_SCHEMA.fields + [T.StructField("landing_run", T.LongType())])
 
 
-def write_landing(answers: DataFrame, landing_dir: str, landing_run: int, fmt: str = "json") -> None:
-    """Append ``answers`` to the landing layer under ``landing_run``; payloads stay verbatim."""
+def write_landing(answers: DataFrame, landing_dir: str, landing_run: int | Column, fmt: str = "json") -> None:
+    """Append ``answers`` to the landing layer under ``landing_run`` (one run, or the column that
+    names each answer's run); payloads stay verbatim."""
     cols = [F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA.fields]
     out = answers.select(*cols).withColumn("landing_run", F.lit(landing_run).cast("bigint"))
     out.write.mode("append").partitionBy("landing_run").format(fmt).save(landing_dir)
