@@ -5,8 +5,10 @@ groups are placed, largest first, in the shard whose remaining capacity has the
 product with the group's vector, so all three are balanced at once.
 
 Groups are gathered into bundles whose number does not depend on the data: small groups share
-a bundle chosen by their hash, a group above ``1 / HEAVY_PARTS`` of all bytes is cut into pieces of that
-size. Only the bundles' vectors reach the driver; documents are numbered bundle by bundle.
+a bundle chosen by their hash, a group above ``1 / HEAVY_PARTS`` of all bytes has its own. A group stays
+in one shard unless it holds more than half of a shard's bytes; only then is it cut, into even pieces.
+Only the bundles' vectors reach the driver. Documents are numbered bundle by bundle, those of a large
+group in slices of ``1 / HEAVY_PARTS`` of all bytes, so that no task gets the whole group.
 """
 
 from __future__ import annotations
@@ -57,29 +59,34 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
         "shard-sizes",
     )
     total = light.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    piece_bytes = max(1, total // HEAVY_PARTS)
+    slice_bytes = max(1, total // HEAVY_PARTS)
     # At most HEAVY_PARTS groups can exceed that share of the total.
-    heavy = light.groupBy("copies").agg(F.sum("size").alias("held")).where(F.col("held") > piece_bytes)
-    pieces = heavy.select("copies", F.ceil(F.col("held") / piece_bytes).alias("pieces"))
-    bundled = light.join(F.broadcast(pieces), "copies", "left").select(
+    heavy = light.groupBy("copies").agg(F.sum("size").alias("held")).where(F.col("held") > slice_bytes)
+    slices = heavy.select("copies", F.ceil(F.col("held") / slice_bytes).alias("slices"))
+    bundled = light.join(F.broadcast(slices), "copies", "left").select(
         "doc_id", "size", "tokens", "text_crc32",
-        F.when(F.col("pieces").isNull(), F.pmod("copies", F.lit(BUNDLES))).otherwise(F.col("copies")).alias("bundle"),
-        F.when(F.col("pieces").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64("doc_id"), "pieces")).alias("piece"),
+        F.when(F.col("slices").isNull(), F.pmod("copies", F.lit(BUNDLES))).otherwise(F.col("copies")).alias("bundle"),
+        F.when(F.col("slices").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64("doc_id"), "slices")).alias("slice"),
     )
     found = (
-        bundled.groupBy("bundle", "piece")
+        bundled.groupBy("bundle", "slice")
         .agg(F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
-        .orderBy("bundle", "piece")
+        .orderBy("bundle", "slice")
         .toPandas()
     )
-    found["shard"] = place(found[["bytes", "tokens", "rows"]].to_numpy(float).reshape(-1, 3), shards)
+    of_bundle = found.groupby("bundle")["bytes"]
+    held = of_bundle.transform("sum")
+    pieces = -(-held * 2 * shards // max(1, total))
+    found["piece"] = (of_bundle.cumsum() - found["bytes"]) * pieces // held
+    whole = found.groupby(["bundle", "piece"])
+    found["shard"] = place(whole[["bytes", "tokens", "rows"]].sum().to_numpy(float), shards)[whole.ngroup()]
     found["before"] = found.groupby("shard")["rows"].cumsum() - found["rows"]
     placed = spark.createDataFrame(
-        pd.DataFrame(found[["bundle", "piece", "shard", "before"]].astype("int64")),
-        "bundle long, piece long, shard long, before long",
+        pd.DataFrame(found[["bundle", "slice", "shard", "before"]].astype("int64")),
+        "bundle long, slice long, shard long, before long",
     )
-    in_bundle = Window.partitionBy("bundle", "piece").orderBy("doc_id", "text_crc32", "size")
-    return bundled.join(F.broadcast(placed), ["bundle", "piece"]).select(
+    in_slice = Window.partitionBy("bundle", "slice").orderBy("doc_id", "text_crc32", "size")
+    return bundled.join(F.broadcast(placed), ["bundle", "slice"]).select(
         "doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
-        (F.col("before") + F.row_number().over(in_bundle) - 1).alias("slot"),
+        (F.col("before") + F.row_number().over(in_slice) - 1).alias("slot"),
     )

@@ -133,6 +133,18 @@ def test_shards_are_gapless_and_even(docs, nothing):
     assert shard_documents(nothing, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_half_of_one(spark):
+    rows = [(i, f"{i} " * 50) for i in range(400)]
+    rows += [(1000 + i, f"copied {i % 10} " * 20) for i in range(60)] + [(2000 + i, "most common " * 20) for i in range(300)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    shards, held = defaultdict(set), Counter()
+    for r in got:
+        shards[r["text_crc32"]].add(r["shard"])
+        held[r["shard"]] += r["size"]
+    assert sorted(map(len, shards.values()))[:-1] == [1] * 410 and max(map(len, shards.values())) > 1
+    assert max(held.values()) < 1.05 * min(held.values())
+
+
 def test_mix_meets_targets(docs, nothing):
     got = mix_sources(docs).collect()
     assert len(got) == len(documents()) and max(r["copies"] for r in got) <= 3
