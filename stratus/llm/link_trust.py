@@ -45,11 +45,22 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct links between hosts, ``source, target``: those on pages, and both ways between a host and the domain above it."""
+    """Distinct links between hosts, ``source, target``: those on pages, and both ways between a host and the domain above it.
+
+    Every domain above a host is linked to the next one, with or without pages of its own.
+    """
     found = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("url"))
-    on_pages = found.select(F.col("host").alias("source"), url_host(F.concat(F.lit("http:"), F.regexp_replace("url", r"(?i)^https?:", ""))).alias("target"))
+    on_pages = staged(
+        found.select("host", url_host(F.concat(F.lit("http:"), F.regexp_replace("url", r"(?i)^https?:", ""))).alias("target"))
+        .distinct().withColumnRenamed("host", "source"),
+        "page-links",
+    )
+    labels = F.split("host", r"\.")
+    level = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     above = (
-        pages.select("host").distinct().withColumn("above", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)).where("above != ''")
+        pages.select("host").union(on_pages.select("target")).distinct().where(F.size(labels) > 2)
+        .select(F.explode(F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(level(i).alias("host"), level(i + 1).alias("above")))).alias("link"))
+        .select("link.*").where(F.col("above").rlike(r".\..")).distinct()
     )
     return (
         on_pages.union(above.select("host", "above")).union(above.select("above", "host"))

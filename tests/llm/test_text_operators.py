@@ -210,6 +210,12 @@ def test_urls_follow_rules_then_links(spark):
     }
 
 
+def test_distrust_passes_domains_without_pages(spark):
+    rows = [(1, "http://bad.example.test/", ""), (2, "http://a.b.example.test/", ""), (3, "http://linking.test/", '<a href="http://x.y.bad.example.test/">x</a>')]
+    verdicts = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"bad.example.test/": "block"})
+    assert {r["page_id"]: r["verdict"] for r in verdicts.collect()} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a long, b long")
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
