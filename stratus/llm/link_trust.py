@@ -7,7 +7,6 @@ backwards, to those that link to them. A host with more distrust than trust is b
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from stratus.llm.tables import staged
 
 DAMPING = 0.6
-PRECISION = 1e-3
+STEADY = 1e-9
+SMALLEST = 1e-300
 ROUNDS_A_STEP = 5
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^\s"'>]+)"""
 
@@ -71,8 +71,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Trust and distrust of every host they reach: ``host, trust, distrust``.
 
-    ``seeds`` has ``host, trusted, blocked``, its numbers of pages of either kind. The number of
-    rounds follows from the damping: what later rounds would add is below ``PRECISION``.
+    ``seeds`` has ``host, trusted, blocked``, its numbers of pages of either kind. Rounds go on until no
+    new host is reached and no score changes by more than ``STEADY`` of itself, however small it is, so
+    that a host's two scores can be compared. Scores below ``SMALLEST`` are beyond what a double holds exactly.
     """
     total = seeds.agg(F.sum("trusted"), F.sum("blocked")).first()
     start = staged(
@@ -86,12 +87,18 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
         for kind, a, b in ((1, "source", "target"), (-1, "target", "source"))
     ]
     shares = staged(shares[0].union(shares[1]), "trust-shares")
-    now, rounds = start, math.ceil(math.log(PRECISION) / math.log(DAMPING))
-    for done in range(1, rounds + 1):
-        moved = now.join(shares, ["kind", "host"]).select(F.col("to").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
-        now = moved.union(start.withColumn("score", F.col("score") * (1 - DAMPING))).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if done % ROUNDS_A_STEP == 0:
-            now = staged(now, "trust")
+    now, settled = start, False
+    while not settled:
+        before = now
+        for _ in range(ROUNDS_A_STEP):
+            moved = now.join(shares, ["kind", "host"]).select(F.col("to").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
+            now = moved.union(start.withColumn("score", F.col("score") * (1 - DAMPING))).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        now = staged(now, "trust")
+        change = F.abs(F.col("score") - F.coalesce("earlier", F.lit(0.0)))
+        settled = (
+            now.join(before.withColumnRenamed("score", "earlier"), ["host", "kind"], "left")
+            .where(change > STEADY * F.col("score") + SMALLEST).isEmpty()
+        )
     side = F.col("kind") == 1
     return now.groupBy("host").agg(
         F.coalesce(F.sum(F.when(side, F.col("score"))), F.lit(0.0)).alias("trust"), F.coalesce(F.sum(F.when(~side, F.col("score"))), F.lit(0.0)).alias("distrust")

@@ -216,6 +216,12 @@ def test_distrust_passes_domains_without_pages(spark):
     assert {r["page_id"]: r["verdict"] for r in verdicts.collect()} == {1: "block", 2: "block", 3: "block"}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(0, "http://bad.test/", "")] + [(i, f"http://h{i}.test/", f'<a href="http://{f"h{i - 1}" if i > 1 else "bad"}.test/">x</a>') for i in range(1, 19)]
+    verdicts = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"bad.test/": "block"})
+    assert {r["verdict"] for r in verdicts.collect()} == {"block"}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a long, b long")
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
