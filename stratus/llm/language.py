@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import id_sample, small_batches
+from stratus.llm.tables import small_batches
 from stratus.llm.words import slices, text_bytes
 
 WIDTHS = (2, 3, 4)
 WINDOW = 192
+LEAST_ROWS = 20
 UNKNOWN = "und"
 
 
@@ -103,13 +104,23 @@ def train_network(texts: list[str], labels: list[str], filters: int = 8, steps:
 def fit_language(labelled: DataFrame, sample_rows: int = 4000) -> ByteNetwork | None:
     """Train on about ``sample_rows`` rows of ``doc_id, text, lang``, chosen by the hash of their id.
 
-    Of each, 1,000 characters from a place that the hash picks are used. Rows without text or
+    Every language gives equally many, or all it has if those are fewer, so that a rare one is learned too;
+    none gives less than about ``LEAST_ROWS`` of its rows, however many languages there are. Of each row, 1,000 characters from a place that the hash picks are used. Rows without text or
     language are left out; without any row there is no network (None).
     """
+    labelled = labelled.where("lang is not null and length(trim(text)) > 0")
+    counts = sorted(labelled.groupBy("lang").count().collect(), key=lambda r: r[1])
+    if not counts:
+        return None
+    bounds, left = [], sample_rows
+    for i, (lang, n) in enumerate(counts):
+        taken = min(n, max(LEAST_ROWS, left // (len(counts) - i)))
+        left -= taken
+        bounds.append((lang, (1 << 40) * taken // n))
+    bounds = labelled.sparkSession.createDataFrame(bounds, "lang string, bound long")
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - 1000)).cast("int") + 1
     rows = (
-        id_sample(labelled.where("lang is not null"), "doc_id", sample_rows)
-        .where("length(trim(text)) > 0")
+        labelled.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("bound"))
         .select("doc_id", F.col("text").substr(start, F.lit(1000)).alias("text"), "lang")
         .toPandas().sort_values(["doc_id", "lang", "text"])
     )

@@ -176,6 +176,11 @@ def test_languages_and_quality(docs, nothing):
     assert score_quality(nothing, fit_quality(nothing, labels)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, " ".join(VOCABULARY["en"]), "en") for i in range(3000)] + [(3000 + i, " ".join(VOCABULARY["es"]), "es") for i in range(6)]
+    assert fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 100).languages == ["en", "es"]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(400)]
