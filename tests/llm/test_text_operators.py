@@ -239,3 +239,9 @@ def test_pipeline_stages_keep_clean_documents(spark, docs):
         assert out.columns == docs.columns, name
     first = corpus_pipeline.drop_unknown_language(spark, docs, "")
     assert {r[0] for r in docs.select("doc_id").collect()} - {r[0] for r in first.select("doc_id").collect()} == {78, 79, 80, 81}
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "clean text", None), (2, "ñandú", None), (3, "12 !!", None), (4, None, None)]
+    kept = corpus_pipeline.drop_unknown_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
