@@ -245,3 +245,15 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "clean text", None), (2, "ñandú", None), (3, "12 !!", None), (4, None, None)]
     kept = corpus_pipeline.drop_unknown_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_documents_without_an_id_of_their_own_stay(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(VOCABULARY["en"]) + str(rng.randrange(999)) for _ in range(80)) for _ in range(5)]
+    ids = [1, 1, None, None, 2]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)] + [(1, texts[4] + " more", "en", "s", len(texts[4]) + 5)]
+    out = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        out = corpus_pipeline.staged(stage(spark, out, ""), "stage")
+    got = Counter((r["doc_id"], r["decoded"]) for r in out.collect())
+    assert got == Counter([*zip(ids[:4], texts), (1, texts[4] + " more")])
