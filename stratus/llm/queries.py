@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.llm.bpe import decode, encode, read_tokenizer
 from stratus.llm.digests import compare_edits
 from stratus.llm.language import fit_language, fold, identify_languages
+from stratus.llm.lexical import rank_documents
 from stratus.llm.link_trust import judge_urls
 from stratus.llm.mixing import mix_sources
 from stratus.llm.quality import fit_quality, score_quality
@@ -18,6 +19,8 @@ from stratus.llm.ngram_join import similar_groups
 from stratus.llm.repeats import remove_repeats
 from stratus.llm.sharding import shard_documents
 from stratus.llm.tables import read_table
+from stratus.llm.toxicity import fit_toxicity, score_toxicity
+from stratus.llm.whitening import whiten
 
 URL_RULES = {
     "com/": "allow",
@@ -97,3 +100,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by its host's standing among linked hosts."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label"))))
+    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the terms of each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 50)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 8 directions in which all of them vary most, at unit variance."""
+    white = whiten(read_table(spark, tables_dir, "embeddings"), 8)
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
