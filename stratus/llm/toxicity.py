@@ -85,7 +85,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 
 
 def telling_features(sample: DataFrame, count: int) -> np.ndarray:
-    """The ``count`` features whose presence differs most between the labels, of those that 5 documents or more hold."""
+    """The ``count`` features that most surely occur more often under label 1, of those that 5 documents or more hold.
+
+    Only what speaks for toxicity counts: a text of unknown words, or of none, then scores low.
+    """
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -101,8 +104,12 @@ def telling_features(sample: DataFrame, count: int) -> np.ndarray:
     rows, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     clean = rows - toxic
     held = sample.select("text", "label").mapInArrow(present, "feature long, held long, toxic long").groupBy("feature").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
-    gap = F.col("toxic") / max(toxic, 1) - (F.col("held") - F.col("toxic")) / max(clean, 1)
-    best = held.where("held >= 5").orderBy(F.desc(F.abs(gap) / F.sqrt("held")), "feature").limit(count)
+    if not toxic or not clean:
+        return np.empty(0, np.uint64)
+    share = F.col("held") / rows
+    gap = F.col("toxic") / toxic - (F.col("held") - F.col("toxic")) / clean
+    sure = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean) + 1e-12)  # in standard deviations
+    best = held.where("held >= 5").withColumn("sure", sure).where("sure > 3").orderBy(F.desc("sure"), "feature").limit(count)
     return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
 
 
@@ -138,7 +145,7 @@ def fit_weights(x: np.ndarray, labels: np.ndarray, weight: np.ndarray, changes:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, features: int = 800, penalty: float = 1.0) -> ToxicityModel | None:
     """Learn from the whole texts of about ``sample_rows`` documents of each label (``doc_id, label``, 0 or 1).
 
-    Other labels are left out and null texts count as empty. Without any labelled document, or any word that several of them share, there is no model (None).
+    Other labels are left out and null texts count as empty. Without documents of both labels, or any word that tells them apart, there is no model (None).
     """
     sample = staged(labelled_sample(docs, labels, sample_rows), "labelled-texts")
     if sample.isEmpty():
