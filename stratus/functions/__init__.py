@@ -2,6 +2,7 @@
 
 from stratus.functions.columns import (
     city_code_from_file,
+    epoch_micros,
     epoch_seconds,
     format_figure,
     is_document_time,
@@ -15,6 +16,7 @@ from stratus.functions.columns import (
 
 __all__ = [
     "city_code_from_file",
+    "epoch_micros",
     "epoch_seconds",
     "format_figure",
     "is_document_time",

@@ -56,6 +56,11 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.expr(f"timestampdiff(SECOND, {_EPOCH}, {_sql(ts)})")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp: the whole of it, where seconds would round."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {_sql(ts)})")
+
+
 def _sql(c: str | Column) -> str:
     if isinstance(c, str):
         return f"`{c}`"
@@ -73,10 +78,10 @@ def resume_date(max_ts: str | Column, default_start: dt.date) -> Column:
 
 
 def format_figure(value: str | Column, unit: str) -> Column:
-    """One decimal, rounded half away from zero on the decimal value, then a space and the unit.
+    """One decimal, a space and the unit; a missing figure reads ``nan``.
 
-    A missing figure reads ``nan``. The double goes through its shortest decimal text, so 0.35
-    becomes 0.4, as a reader of the number expects.
+    The exact binary value is rounded once, a tie to the even digit, and keeps its sign: 18.25 gives 18.2, 0.35
+    (stored just below) 0.3 and -0.04 gives -0.0.
     """
-    rounded = F.round(_col(value).cast("decimal(38,20)"), 1).cast("string")
-    return F.concat(F.coalesce(rounded, F.lit("nan")), F.lit(" " + unit))
+    figure = F.call_function("format_number", nan_to_null(value), F.lit("0.0"))
+    return F.concat(F.coalesce(figure, F.lit("nan")), F.lit(" " + unit))

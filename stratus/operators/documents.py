@@ -1,9 +1,9 @@
 """Validation and flattening of archive documents.
 
-A document is read twice by the JSON parser, once with every field as text and once with
-the measures as numbers; comparing the two tells an absent field, a wrong type, unequal
-arrays, a bad time and a non-numeric measure apart without leaving the JVM. A document
-that fails any check is rejected whole with the first failing reason.
+A document is parsed twice: once strictly, into a variant that tells text that is not JSON, absent
+fields, unequal arrays and bad times apart, and once with the measures as numbers, which
+gives the rows. Neither leaves the JVM. A document that fails any check is rejected whole with the
+first failing reason.
 """
 
 from __future__ import annotations
@@ -13,24 +13,38 @@ from pyspark.sql import functions as F
 
 from stratus.config import DOCUMENT_MEASURES
 from stratus.functions import city_code_from_file, is_document_time, is_landing_file, parse_document_time
-from stratus.schemas import DOCUMENT_TEXT_DDL, DOCUMENT_TYPED_DDL, HOURLY_FIELDS
+from stratus.schemas import DOCUMENT_TYPED_DDL, HOURLY_FIELDS
 
 # Rejection reasons, in the order the checks run.
 REASONS = ["not_ok_status", "not_json", "missing_field", "unequal_length", "bad_time", "bad_measure"]
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
 _NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}
+_END = "end of document"
 
 
-def _is_one_value(payload: Column) -> Column:
-    """Nothing but one JSON value: the parsers stop after the first and ignore what follows."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+def _strict(payload: Column) -> Column:
+    """The payload as field ``document`` of a variant, NULL unless it is JSON by the letter.
+
+    The parser stops after the first value, so a field after the payload tells whether all of it was read.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"document":'), payload, F.lit(f',"{_END}":true}}')))
+
+
+def _field(parsed: Column, path: str, kind: str) -> Column:
+    return F.try_variant_get(parsed, f"$.document{path}", kind)
+
+
+def _keys(parsed: Column) -> Column:
+    """How many fields the one object in a strictly parsed payload has; NULL if it is anything else."""
+    whole = F.try_variant_get(parsed, "$", "map<string,variant>")
+    return F.transform(F.array(whole), lambda m: F.when(
+        (F.size(m) == 2) & m[_END].isNotNull(), F.size(F.try_variant_get(m["document"], "$", "map<string,variant>"))
+    ))[0]
 
 
 def is_json_object_with_keys(payload: str | Column) -> Column:
-    """True when the text parses as a JSON object holding at least one key."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(F.size(F.json_object_keys(p)) > 0, F.lit(False)) & _is_one_value(p)
+    """True when the text is exactly one JSON object, none of its fields named twice, holding at least one."""
+    return F.coalesce(_keys(_strict(F.col(payload) if isinstance(payload, str) else payload)) > 0, F.lit(False))
 
 
 def is_ok_answer(status: str = "status", payload: str = "payload") -> Column:
@@ -39,43 +53,32 @@ def is_ok_answer(status: str = "status", payload: str = "payload") -> Column:
 
 
 def parse_documents(responses: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the two parses of each payload as ``_doc_text`` and ``_doc``."""
-    return responses.withColumn(
-        "_doc_text", F.from_json(F.col(payload), DOCUMENT_TEXT_DDL, _PARSE_OPTIONS)
-    ).withColumn("_doc", F.from_json(F.col(payload), DOCUMENT_TYPED_DDL, _NUMBERS_ONLY))
-
-
-def _reason(status: str, payload: str) -> Column:
-    text = F.col("_doc_text")
-    typed = F.col("_doc")
-    arrays = [F.col("_doc_text.hourly").getField(f) for f in HOURLY_FIELDS]
-    not_json = F.col(payload).isNull() | F.json_object_keys(F.col(payload)).isNull() | text.isNull() | ~_is_one_value(F.col(payload))
-    missing = (
-        text.getField("latitude").isNull()
-        | text.getField("longitude").isNull()
-        | text.getField("hourly").isNull()
-        | typed.getField("latitude").isNull()
-        | typed.getField("longitude").isNull()
+    """Add what the strict parse of each payload tells, as ``_found``, and its typed parse as ``_doc``."""
+    strict = responses.withColumn("_strict", _strict(F.col(payload))).withColumn(
+        "_doc", F.from_json(F.col(payload), DOCUMENT_TYPED_DDL, _NUMBERS_ONLY)
     )
-    for a in arrays:
-        missing = missing | a.isNull()
-    sizes = [F.size(a) for a in arrays]
-    unequal = F.lit(False)
-    for s in sizes[1:]:
-        unequal = unequal | (s != sizes[0])
-    good_time = F.forall(
-        arrays[0],
-        is_document_time,
+    parsed = F.col("_strict")
+    found = F.struct(
+        _keys(parsed).alias("keys"),
+        _field(parsed, ".hourly.time", "array<string>").alias("time"),
+        F.array(*[F.size(_field(parsed, f".hourly.{f}", "array<variant>")) for f in HOURLY_FIELDS]).alias("sizes"),
     )
+    return strict.withColumn("_found", found).drop("_strict")
+
+
+def _reason(status: str) -> Column:
+    found, typed = F.col("_found"), F.col("_doc")
+    sizes = found.getField("sizes")
+    missing = typed.getField("latitude").isNull() | typed.getField("longitude").isNull() | F.exists(sizes, lambda n: n.isNull())
     bad_measure = F.lit(False)
     for field in HOURLY_FIELDS[1:]:
-        bad_measure = bad_measure | F.col("_doc.hourly").getField(field).isNull() | typed.getField("hourly").isNull()
+        bad_measure = bad_measure | F.col("_doc.hourly").getField(field).isNull()
     return (
         F.when(~F.coalesce(F.col(status) == 200, F.lit(False)), F.lit("not_ok_status"))
-        .when(not_json, F.lit("not_json"))
+        .when(found.getField("keys").isNull(), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
-        .when(unequal, F.lit("unequal_length"))
-        .when(~good_time, F.lit("bad_time"))
+        .when(F.array_min(sizes) != F.array_max(sizes), F.lit("unequal_length"))
+        .when(~F.coalesce(F.forall(found.getField("time"), is_document_time), F.lit(False)), F.lit("bad_time"))
         .when(bad_measure, F.lit("bad_measure"))
     )
 
@@ -86,7 +89,7 @@ def with_validation(responses: DataFrame, status: str = "status", payload: str =
     parsed = parse_documents(responses, payload)
     # The reason is produced by a one-element generator: filters on it are not pushed below
     # it, so the parses are computed once per row instead of once per reference.
-    return parsed.select("*", F.explode(F.array(_reason(status, payload))).alias("reason"))
+    return parsed.select("*", F.explode(F.array(_reason(status))).alias("reason"))
 
 
 def validate_documents(responses: DataFrame) -> DataFrame:
@@ -141,5 +144,5 @@ def rows_from_landing(responses: DataFrame, city_from: str = "file_name") -> tup
     checked = with_validation(responses)
     code = city_code_from_file("file_name") if city_from == "file_name" else F.col("city_code")
     rows = flatten_documents(checked.where(F.col("reason").isNull()), code, ["response_id", "run_id"])
-    rejected = checked.where(F.col("reason").isNotNull()).drop("_doc", "_doc_text")
+    rejected = checked.where(F.col("reason").isNotNull()).drop("_doc", "_found")
     return rows, rejected

@@ -249,7 +249,7 @@ def rain_next_hour_classifier(curated: DataFrame, cutoff, model_path: str) -> Fo
     hour's readings. The baseline is each city's training-period rain rate. The model is
     saved to ``model_path`` with its metrics (Brier scores)."""
     at = ntz_literal(cutoff)
-    data = rain_features(curated).where(F.col("label").isNotNull())
+    data = _staged(rain_features(curated).where(F.col("label").isNotNull()), f"{model_path}-hours")
     train = data.where(F.col("timestamp") < at)
     rates = train.groupBy("city_code").agg(F.avg(F.col("label").cast("double")).alias("city_rain_rate"))
     overall = train.agg(F.avg(F.col("label").cast("double"))).first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import HOURLY_VARIABLES, REQUEST_TIMEZONE
-from stratus.functions import epoch_seconds
+from stratus.functions import epoch_micros, epoch_seconds
 
 HOUR = 3600
 
@@ -34,18 +34,18 @@ def _runs(df: DataFrame, member: Column, step_ok: Column, order: str) -> DataFra
     ).where(F.col("_member"))
 
 
-def _hour_step(order: str = "_s") -> Column:
+def _hour_step(order: str = "_at") -> Column:
     w = Window.partitionBy("city_code").orderBy(order)
-    return (F.col(order) - F.lag(order).over(w)) == HOUR
+    return (F.col(order) - F.lag(order).over(w)) == HOUR * 1_000_000
 
 
 def rain_events(curated: DataFrame) -> DataFrame:
     """Consecutive rainy hours (precipitation > 0, exactly one hour apart) of each city as
     events with start, last rainy hour, duration, total and peak."""
     rows = curated.select("city_code", "timestamp", "precipitation").withColumn(
-        "_s", epoch_seconds("timestamp")
+        "_at", epoch_micros("timestamp")
     )
-    runs = _runs(rows, F.col("precipitation") > 0, _hour_step(), "_s")
+    runs = _runs(rows, F.col("precipitation") > 0, _hour_step(), "_at")
     return runs.groupBy("city_code", "_run").agg(
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
@@ -59,9 +59,9 @@ def longest_dry_spell(curated: DataFrame) -> DataFrame:
     """Per city, its longest run of consecutive stored hours with zero precipitation; among
     equally long runs the earliest."""
     rows = curated.select("city_code", "timestamp", "precipitation").withColumn(
-        "_s", epoch_seconds("timestamp")
+        "_at", epoch_micros("timestamp")
     )
-    runs = _runs(rows, F.col("precipitation") == 0, _hour_step(), "_s")
+    runs = _runs(rows, F.col("precipitation") == 0, _hour_step(), "_at")
     spells = runs.groupBy("city_code", "_run").agg(
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
@@ -101,7 +101,7 @@ def find_gaps(curated: DataFrame) -> DataFrame:
     how many hours are missing. Rows with missing measures count as stored."""
     w = Window.partitionBy("city_code").orderBy("timestamp")
     steps = curated.select("city_code", "timestamp").withColumn("_prev", F.lag("timestamp").over(w))
-    diff = F.expr("timestampdiff(SECOND, _prev, timestamp)")
+    diff = F.expr("timestampdiff(MICROSECOND, _prev, timestamp)") / 1_000_000
     gaps = steps.where(F.col("_prev").isNotNull() & (diff > HOUR))
     return gaps.select(
         "city_code",

@@ -82,10 +82,10 @@ FORMAT_KPIS_SQL = """
 WITH k AS (""" + CITY_KPIS_SQL + """)
 SELECT city_code,
        upper(city_code) AS title,
-       coalesce(printf('%.1f', round(CAST(latest_temperature AS DECIMAL(38,10)), 1)), 'nan') || ' °C' AS latest_temperature,
-       coalesce(printf('%.1f', round(CAST(avg_temperature AS DECIMAL(38,10)), 1)), 'nan') || ' °C' AS avg_temperature,
-       coalesce(printf('%.1f', round(CAST(avg_humidity AS DECIMAL(38,10)), 1)), 'nan') || ' %' AS avg_humidity,
-       coalesce(printf('%.1f', round(CAST(max_wind_speed AS DECIMAL(38,10)), 1)), 'nan') || ' km/h' AS max_wind_speed
+       coalesce(printf('%.1f', latest_temperature), 'nan') || ' °C' AS latest_temperature,
+       coalesce(printf('%.1f', avg_temperature), 'nan') || ' °C' AS avg_temperature,
+       coalesce(printf('%.1f', avg_humidity), 'nan') || ' %' AS avg_humidity,
+       coalesce(printf('%.1f', max_wind_speed), 'nan') || ' km/h' AS max_wind_speed
 FROM k
 """
 

@@ -64,14 +64,8 @@ FLATTENED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
     T.StructField("pos", T.IntegerType()),
 ])
 
-# Two readings of one document: every field as text, to tell absent fields and wrong types
-# apart, and every measure as a number, which fails an array holding anything but numbers.
+# A document with every measure as a number, which fails an array holding anything but numbers.
 _HOURLY_FIELDS = ["time", "temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m"]
-DOCUMENT_TEXT_DDL = (
-    "latitude STRING, longitude STRING, hourly STRUCT<"
-    + ", ".join(f"{f}: ARRAY<STRING>" for f in _HOURLY_FIELDS)
-    + ">, _corrupt_record STRING"
-)
 DOCUMENT_TYPED_DDL = (
     "latitude DOUBLE, longitude DOUBLE, hourly STRUCT<time: ARRAY<STRING>, "
     + ", ".join(f"{f}: ARRAY<DOUBLE>" for f in _HOURLY_FIELDS[1:])

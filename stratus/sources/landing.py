@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from stratus.schemas import RESPONSE_SCHEMA
 
+# Without a pattern of its own, JSON keeps times to the millisecond only.
+TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 LANDING_SCHEMA = T.StructType(RESPONSE_SCHEMA.fields + [T.StructField("landing_run", T.LongType())])
 
 
@@ -21,7 +24,7 @@ def write_landing(answers: DataFrame, landing_dir: str, landing_run: int | Colum
     names each answer's run); payloads stay verbatim."""
     cols = [F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA.fields]
     out = answers.select(*cols).withColumn("landing_run", F.lit(landing_run).cast("bigint"))
-    out.write.mode("append").partitionBy("landing_run").format(fmt).save(landing_dir)
+    out.write.mode("append").partitionBy("landing_run").format(fmt).options(**TIME_OPTIONS).save(landing_dir)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, runs: list[int] | None = None,
@@ -30,7 +33,7 @@ def read_landing(spark: SparkSession, landing_dir: str, runs: list[int] | None =
     layer does not exist yet."""
     if not _exists(spark, landing_dir):
         return spark.createDataFrame([], LANDING_SCHEMA)
-    df = spark.read.schema(LANDING_SCHEMA).format(fmt).load(landing_dir)
+    df = spark.read.schema(LANDING_SCHEMA).format(fmt).options(**TIME_OPTIONS).load(landing_dir)
     if runs is not None:
         df = df.where(F.col("landing_run").isin(list(runs)))
     return df

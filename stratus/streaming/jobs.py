@@ -21,7 +21,7 @@ from stratus.operators.climate import daily_city_summary
 from stratus.operators.documents import is_ok_answer, rows_from_landing, with_validation
 from stratus.schemas import CLEANSED_SCHEMA, RESPONSE_SCHEMA
 from stratus.sources.curated import MONTH, CuratedTable, month_of
-from stratus.sources.landing import LANDING_SCHEMA
+from stratus.sources.landing import LANDING_SCHEMA, TIME_OPTIONS
 from stratus.sources.versions import current_version, publish_version
 
 QUARANTINE_COLUMNS = ["response_id", "run_id", "city_code", "reason", "payload", "fetched_at"]
@@ -41,7 +41,7 @@ def ingest_landing(spark: SparkSession, landing_dir: str, curated: CuratedTable,
     (run_id, response_id, pos) per key winning within the batch and the batch winning over
     stored rows. Runs must be landed in run order.
     """
-    source = spark.readStream.schema(LANDING_SCHEMA).format(fmt).load(landing_dir)
+    source = spark.readStream.schema(LANDING_SCHEMA).format(fmt).options(**TIME_OPTIONS).load(landing_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows, rejected = rows_from_landing(batch.where(is_landing_file("file_name")), city_from="file_name")

@@ -20,13 +20,13 @@ def test_latest_temperature_stays_missing(spark):
     assert [tuple(r) for r in got] == [("Ha_Noi", None, 18.25, 82.5, 7.2)]
 
 
-def test_labels_round_half_away_from_zero(spark):
+def test_labels_round_the_stored_value_once(spark):
     got = format_kpis(city_kpis(spark.createDataFrame(ROWS, CURATED_SCHEMA))).collect()
-    assert [tuple(r) for r in got] == [("Ha_Noi", "HA_NOI", "nan °C", "18.3 °C", "82.5 %", "7.2 km/h")]
-    rows = spark.createDataFrame([(0.35,), (-0.35,), (2.675,), (-0.04,)], "avg_temperature double")
+    assert [tuple(r) for r in got] == [("Ha_Noi", "HA_NOI", "nan °C", "18.2 °C", "82.5 %", "7.2 km/h")]
+    rows = spark.createDataFrame([(0.35,), (18.75,), (18.249999999999996,), (-0.04,), (123456.78,)], "avg_temperature double")
     from stratus.functions import format_figure
     assert [r[0] for r in rows.select(format_figure("avg_temperature", "°C")).collect()] == [
-        "0.4 °C", "-0.4 °C", "2.7 °C", "0.0 °C"]
+        "0.3 °C", "18.8 °C", "18.2 °C", "-0.0 °C", "123456.8 °C"]
 
 
 def test_empty_table_has_no_figures(spark):

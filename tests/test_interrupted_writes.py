@@ -47,7 +47,10 @@ GOOD = ('{"latitude": 1.5, "longitude": 2, "hourly": {"time": ["2024-01-01T00:00
 @pytest.mark.parametrize("payload, reason", [
     (GOOD, None), (f"\n {GOOD} \n", None), (GOOD + " oops", "not_json"), (GOOD + GOOD, "not_json"), (GOOD + "," + GOOD, "not_json"),
     (GOOD.replace("[1.0]", '["NaN"]'), "bad_measure"), (GOOD.replace("[1.0]", '["Infinity"]'), "bad_measure"),
-    (GOOD.replace("1.5", '"NaN"'), "missing_field"),
+    (GOOD.replace("1.5", '"NaN"'), "missing_field"), (GOOD.replace('"', "'"), "not_json"), (GOOD.replace("latitude", "lati\ttude"), "not_json"),
+    (GOOD.replace("[1.0]", "[NaN]"), "not_json"), (GOOD + "}", "not_json"), (GOOD + "]", "not_json"), (GOOD[:-1], "not_json"), (GOOD + ",", "not_json"),
+    (GOOD.replace("[1.0]", "[null, null]"), "unequal_length"), (GOOD.replace("[1.0]", "null"), "missing_field"), (GOOD.replace("[1.0]", "7"), "missing_field"),
+    (GOOD.replace('"2024-01-01T00:00"', '{"a": 1}'), "bad_time"),
 ])
 def test_documents_hold_one_object_with_real_numbers(spark, payload, reason):
     answer = spark.createDataFrame([(1, 1, "a", 200, payload)], "response_id long, run_id long, city_code string, status int, payload string")
@@ -57,7 +60,7 @@ def test_documents_hold_one_object_with_real_numbers(spark, payload, reason):
 
 def test_figures_round_once(spark):
     df = spark.createDataFrame([(18.249999999999996,), (18.25,), (0.35,), (-0.35,), (None,)], "v double")
-    assert [r[0] for r in df.select(format_figure("v", "x")).collect()] == ["18.2 x", "18.3 x", "0.4 x", "-0.4 x", "nan x"]
+    assert [r[0] for r in df.select(format_figure("v", "x")).collect()] == ["18.2 x", "18.2 x", "0.3 x", "-0.3 x", "nan x"]
 
 
 def test_empty_load_has_a_total(spark):

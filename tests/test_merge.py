@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.sources.curated import CuratedTable
 from stratus.schemas import CURATED_SCHEMA
+from stratus.sources.versions import current_version
 
 T0 = dt.datetime(2024, 1, 1, 0)
 BASE = [
@@ -80,13 +81,16 @@ def test_extra_and_shuffled_columns(spark, table):
 
 
 def test_untouched_months_keep_their_files(spark, table):
-    january = sorted(glob.glob(os.path.join(table.path, "obs_month=202401", "*.parquet")))
-    stamps = [os.path.getmtime(f) for f in january]
+    def january() -> tuple[str, dict[str, float]]:
+        folder = current_version(spark, table.path)["obs_month=202401"]
+        return folder, {f: os.path.getmtime(f) for f in glob.glob(os.path.join(table.path, folder, "obs_month=202401", "*.parquet"))}
+
+    before = january()
+    assert before[1]
     feb = ("Ha_Noi", dt.datetime(2024, 2, 1), 21.0, 105.875, 1.0, 1.0, 1.0, 1.0, 1)
     result = table.merge(batch(spark, [feb]), ["seq"])
     assert result.batch_keys == 1 and result.months == [202402]
-    assert sorted(glob.glob(os.path.join(table.path, "obs_month=202401", "*.parquet"))) == january
-    assert [os.path.getmtime(f) for f in january] == stamps
+    assert january() == before
     assert len(content(table)) == 4
 
 
