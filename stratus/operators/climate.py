@@ -224,3 +224,50 @@ def city_pair_compare(curated: DataFrame, city_a: str | None = None, city_b: str
     b = rows_b.select("timestamp", F.col("temperature").alias("temp_b"))
     return a.join(b, "timestamp").withColumn("diff", F.col("temp_a") - F.col("temp_b"))
 
+
+
+def daily_means(curated: DataFrame) -> DataFrame:
+    """Mean temperature of each city and UTC day that has any."""
+    known = _day(curated).where(F.col("temperature").isNotNull())
+    return known.groupBy("city_code", "day").agg(F.avg("temperature").alias("mean"))
+
+
+def degree_days(curated: DataFrame, base: float = 18.0) -> DataFrame:
+    """Heating and cooling degree days per city and month, from daily means below and above ``base``.
+
+    Days without a temperature are left out, not estimated; ``days`` counts the others.
+    """
+    above = F.col("mean") - F.lit(base)
+    return daily_means(curated).groupBy("city_code", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.round(F.sum(F.greatest(-above, F.lit(0.0))), 6).alias("heating"),
+        F.round(F.sum(F.greatest(above, F.lit(0.0))), 6).alias("cooling"),
+    )
+
+
+def typical_months(curated: DataFrame) -> DataFrame:
+    """For each city and calendar month, the year whose daily means are distributed most like those of all years.
+
+    Only months with a mean on every day take part. The distance between a month and all years together is the
+    average gap between their cumulative distributions at the month's own days. Of months within 1e-9 of
+    the smallest distance, the earliest is chosen.
+    """
+    days = daily_means(curated).select(
+        "city_code", F.month("day").alias("month"), F.year("day").alias("year"), F.round("mean", 6).alias("mean"),
+        F.dayofmonth(F.last_day("day")).alias("_length"),
+    )
+    one, every = ["city_code", "month", "year"], ["city_code", "month"]
+    complete = days.withColumn("_days", F.count("*").over(Window.partitionBy(*one))).where("_days = _length")
+    gap = F.cume_dist().over(Window.partitionBy(*one).orderBy("mean")) - F.cume_dist().over(Window.partitionBy(*every).orderBy("mean"))
+    distances = complete.withColumn("_gap", F.abs(gap)).groupBy(*one).agg(F.avg("_gap").alias("_distance"))
+    least = F.min("_distance").over(Window.partitionBy(*every))
+    near = distances.withColumn("_least", least).where("_distance <= _least + 1e-9")
+    return near.groupBy(*every).agg(F.min("year").alias("year"))
+
+
+def typical_year(curated: DataFrame) -> DataFrame:
+    """The stored hours of each city's typical months, measures as they are."""
+    dated = curated.withColumn("month", F.month("timestamp")).withColumn("year", F.year("timestamp"))
+    return dated.join(typical_months(curated), ["city_code", "month", "year"]).select(
+        "city_code", "month", "year", "timestamp", *MEASURES
+    )

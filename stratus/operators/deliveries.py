@@ -60,6 +60,29 @@ def conflicting_deliveries(cleansed: DataFrame, order: list[str] = CLEANSED_ARRI
     )
 
 
+def reading_history(cleansed: DataFrame) -> DataFrame:
+    """Every version that each city and hour has had, with the runs between which it held.
+
+    Within a run the last row by (source_file, pos) counts. Successive runs that deliver the same six values, NULL equal to
+    NULL, are one version: ``from_run`` is its first run, ``runs`` how many there were, and ``to_run`` the run that replaced it,
+    NULL for the current version. A value that comes back after another one starts a new version.
+    """
+    per_run = _normalized(cleansed).groupBy(*KEY, "run_id").agg(
+        F.max(F.struct("source_file", "pos", *VALUE_COLUMNS)).alias("_last")
+    )
+    by_run = Window.partitionBy(*KEY).orderBy("run_id")
+    values = F.struct(*[F.col(f"_last.{c}").alias(c) for c in VALUE_COLUMNS])
+    changes = per_run.select(*KEY, "run_id", values.alias("_v")).select(
+        "*", F.row_number().over(by_run).alias("_n"), F.count("*").over(Window.partitionBy(*KEY)).alias("_all"),
+        F.lag("_v").over(by_run).alias("_before"),
+    ).where((F.col("_n") == 1) | ~F.col("_v").eqNullSafe(F.col("_before")))
+    return changes.select(
+        *KEY, F.col("run_id").alias("from_run"), F.lead("run_id").over(by_run).alias("to_run"),
+        (F.coalesce(F.lead("_n").over(by_run), F.col("_all") + 1) - F.col("_n")).cast("bigint").alias("runs"),
+        *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS],
+    )
+
+
 def duplicate_delivery_report(cleansed: DataFrame) -> DataFrame:
     """Per city: rows, distinct whole rows (NaN equal to NaN), distinct hours, and the most
     rows delivered for one hour."""

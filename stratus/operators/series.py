@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.config import HOURLY_VARIABLES, REQUEST_TIMEZONE
+from stratus.config import HOURLY_VARIABLES, MEASURES, REQUEST_TIMEZONE
 from stratus.functions import epoch_micros, epoch_seconds
 
 HOUR = 3600
@@ -115,9 +115,37 @@ def gap_refetch_requests(curated: DataFrame, cities: DataFrame) -> DataFrame:
     """Archive requests that would fill the holes of configured cities: one per run of
     overlapping or adjacent gap dates."""
     gaps = find_gaps(curated.join(cities.select("city_code"), "city_code", "left_semi"))
-    spans = gaps.select(
-        "city_code", F.to_date("gap_start").alias("s"), F.to_date("gap_end").alias("e")
+    return _requests_for(_gap_days(gaps), cities)
+
+
+def repair_requests(curated: DataFrame, cities: DataFrame) -> DataFrame:
+    """As ``gap_refetch_requests``, but also for the days of stored hours without any measure."""
+    known = curated.join(cities.select("city_code"), "city_code", "left_semi")
+    day = F.to_date("timestamp")
+    empty = known.where(~has_measure()).select("city_code", day.alias("s"), day.alias("e")).distinct()
+    return _requests_for(_gap_days(find_gaps(known)).unionByName(empty), cities)
+
+
+def has_measure() -> Column:
+    """True where any of the four measures is known."""
+    return F.coalesce(*[F.col(m) for m in MEASURES]).isNotNull()
+
+
+def hours_missing(curated: DataFrame) -> DataFrame:
+    """Per city, the hours between its first and last that are not stored or hold no measure (0 if complete)."""
+    absent = find_gaps(curated).groupBy("city_code").agg(F.sum("missing_hours").alias("absent"))
+    stored = curated.groupBy("city_code").agg(F.count_if(~has_measure()).alias("empty"))
+    return stored.join(absent, "city_code", "left").select(
+        "city_code", (F.coalesce("absent", F.lit(0)) + F.col("empty")).alias("hours_missing")
     )
+
+
+def _gap_days(gaps: DataFrame) -> DataFrame:
+    return gaps.select("city_code", F.to_date("gap_start").alias("s"), F.to_date("gap_end").alias("e"))
+
+
+def _requests_for(spans: DataFrame, cities: DataFrame) -> DataFrame:
+    """One request for each run of overlapping or adjacent spans of days."""
     w = Window.partitionBy("city_code").orderBy("s", "e")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn(

@@ -79,6 +79,16 @@ def city_pair_compare(spark: SparkSession, tables_dir: str, city_a: str | None =
     return ops.city_pair_compare(curated_hourly(spark, tables_dir), city_a, city_b)
 
 
+def degree_days(spark: SparkSession, tables_dir: str, base: float = 18.0) -> DataFrame:
+    """Heating and cooling degree days per city and month."""
+    return ops.degree_days(curated_hourly(spark, tables_dir), base)
+
+
+def typical_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's year of typical months, hour by hour."""
+    return ops.typical_year(curated_hourly(spark, tables_dir))
+
+
 DAILY_CITY_SUMMARY_SQL = """
 SELECT city_code, CAST(timestamp AS DATE) AS day, CAST(count(*) AS INTEGER) AS hours,
        min(temperature) AS t_min, max(temperature) AS t_max, avg(temperature) AS t_avg,
@@ -183,3 +193,30 @@ a AS (SELECT timestamp, temperature AS temp_a FROM curated_hourly WHERE city_cod
 b AS (SELECT timestamp, temperature AS temp_b FROM curated_hourly WHERE city_code = (SELECT city_code FROM top WHERE i = 2))
 SELECT timestamp, temp_a, temp_b, temp_a - temp_b AS diff FROM a JOIN b USING (timestamp)
 """
+
+DEGREE_DAYS_SQL = """
+WITH means AS (SELECT city_code, CAST(timestamp AS DATE) AS day, avg(temperature) AS mean
+               FROM curated_hourly WHERE temperature IS NOT NULL GROUP BY 1, 2)
+SELECT city_code, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
+       round(sum(CASE WHEN mean < 18 THEN 18 - mean ELSE 0 END), 6) AS heating,
+       round(sum(CASE WHEN mean > 18 THEN mean - 18 ELSE 0 END), 6) AS cooling
+FROM means GROUP BY 1, 2
+"""
+
+TYPICAL_YEAR_SQL = """
+WITH means AS (SELECT city_code, CAST(timestamp AS DATE) AS day, round(avg(temperature), 6) AS mean
+               FROM curated_hourly WHERE temperature IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT city_code, month(day) AS m, year(day) AS y FROM means
+           GROUP BY 1, 2, 3 HAVING count(*) = max(day(last_day(day)))),
+days AS (SELECT c.city_code, c.m, c.y, d.mean FROM means d
+         JOIN months c ON c.city_code = d.city_code AND c.m = month(d.day) AND c.y = year(d.day)),
+shares AS (SELECT city_code, m, y, cume_dist() OVER (PARTITION BY city_code, m, y ORDER BY mean)
+                                 - cume_dist() OVER (PARTITION BY city_code, m ORDER BY mean) AS gap FROM days),
+distances AS (SELECT city_code, m, y, avg(abs(gap)) AS distance FROM shares GROUP BY 1, 2, 3),
+least AS (SELECT city_code, m, min(distance) AS distance FROM distances GROUP BY 1, 2),
+chosen AS (SELECT d.city_code, d.m, min(d.y) AS y FROM distances d
+           JOIN least l ON l.city_code = d.city_code AND l.m = d.m AND d.distance <= l.distance + 1e-9 GROUP BY 1, 2)
+SELECT h.city_code, CAST(c.m AS INTEGER) AS month, CAST(c.y AS INTEGER) AS year, h.timestamp,
+       h.temperature, h.humidity, h.precipitation, h.wind_speed
+FROM curated_hourly h JOIN chosen c ON c.city_code = h.city_code AND c.m = month(h.timestamp) AND c.y = year(h.timestamp)
+"""

@@ -163,6 +163,9 @@ rows AS (SELECT {city} AS city_code, CAST(strptime(t, '%Y-%m-%dT%H:%M') AS TIMES
 """
 
 
+# Hourly rows of every valid document, by the city that was asked for.
+FLATTENED_ROWS = _FLATTEN + "," + _flat_rows("requested_city")
+
 _LATEST_ROWS = """
 latest AS (SELECT city_code, timestamp, latitude, longitude, temperature, humidity, precipitation, wind_speed
            FROM (SELECT *, row_number() OVER (PARTITION BY city_code, timestamp

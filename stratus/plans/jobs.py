@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.config import HISTORY_START, LANDED_ARRIVAL
+from stratus.config import CLEANSED_ARRIVAL, HISTORY_START, KEY, LANDED_ARRIVAL
 from stratus.functions import city_code_from_file, is_landing_file
 from stratus.operators.deliveries import dedup_keep_last, upsert_change_report
 from stratus.operators.documents import (
@@ -27,11 +27,13 @@ from stratus.operators.documents import (
     with_validation,
 )
 from stratus.operators.requests import backfill_requests, catchup_plan, city_watermarks, successful_responses
-from stratus.schemas import FLATTENED_SCHEMA
+from stratus.operators.series import has_measure, hours_missing, repair_requests
+from stratus.schemas import CLEANSED_SCHEMA, FLATTENED_SCHEMA
 from stratus.sources.archive import fetch_history
-from stratus.sources.cleansed import scan_cleansed, write_cleansed
+from stratus.sources.cleansed import scan_cleansed, set_aside, without_set_aside, write_cleansed
 from stratus.sources.curated import CuratedTable
 from stratus.sources.landing import read_landing, write_landing
+from stratus.sources.mixed_files import inspect_files, read_whole_files
 
 log = logging.getLogger("stratus.jobs")
 
@@ -64,6 +66,35 @@ def run_extract(spark: SparkSession, cities: DataFrame, transport, landing_dir:
     return ExtractResult(read_landing(spark, landing_dir, runs=[landing_run]), failed)
 
 
+def extract_report(spark: SparkSession, cities: DataFrame, answers: DataFrame, work_dir: str,
+                   as_of: dt.date | None = None, start: dt.date = HISTORY_START) -> DataFrame:
+    """How a full-history extract went for every configured city: ``landed``, ``failed`` or ``unanswered``.
+
+    With it come the number of answers, of those worth landing, of distinct hours from ``start`` to ``as_of`` in valid documents, and the
+    status and error of the latest answer. Each payload is parsed once.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    known = cities.select("city_code").distinct()
+    checked = with_validation(answers.join(known, "city_code", "left_semi"))
+    staged = _stage(spark, checked.select(
+        "city_code", "run_id", "response_id", "status", "error",
+        (F.coalesce(F.col("status") == 200, F.lit(False)) & (F.coalesce("_found.keys", F.lit(0)) > 0)).alias("landed"),
+        F.when(F.col("reason").isNull(), F.col("_found.time")).alias("times"),
+    ), f"{work_dir}/checked")
+    per_city = staged.groupBy("city_code").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if("landed").alias("landed"),
+        F.max_by(F.struct("status", "error"), F.struct("run_id", "response_id")).alias("_last"),
+    )
+    times = staged.select("city_code", F.explode("times").alias("time")).distinct()
+    dated = times.where(F.to_date(F.left("time", F.lit(10))).between(F.lit(start), F.lit(as_of)))
+    hours = dated.groupBy("city_code").agg(F.count(F.lit(1)).alias("hours"))
+    joined = known.join(per_city, "city_code", "left").join(hours, "city_code", "left")
+    outcome = F.when(F.col("landed") > 0, "landed").when(F.col("answers") > 0, "failed").otherwise("unanswered")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("answers", "landed", "hours")]
+    return joined.select("city_code", outcome.alias("outcome"), *counts,
+                         F.col("_last.status").alias("last_status"), F.col("_last.error").alias("last_error"))
+
+
 @dataclass
 class CleanseResult:
     rows: DataFrame
@@ -103,6 +134,74 @@ def run_load(curated: CuratedTable, batch: DataFrame, order: list[str]) -> int:
     return curated.merge(batch, order, stage=False).batch_keys
 
 
+def load_mixed_files(curated: CuratedTable, folder: str, work_dir: str) -> tuple[int, DataFrame]:
+    """Load the cleansed Parquet files under ``folder``, whose columns and types may differ, as one batch.
+
+    Damaged files give no row; they are logged and returned as ``path, error``, with the number of distinct keys
+    loaded before them. Fails, naming it, when a required column is in no file. Nothing is
+    published until the whole batch is written.
+    """
+    report = inspect_files(curated.spark, folder, f"{work_dir}/files")
+    skipped = report.where("error is not null").select("path", "error")
+    for row in skipped.toLocalIterator():
+        log.warning("left out damaged file %s: %s", row["path"], row["error"])
+    return run_load(curated, read_whole_files(report, CLEANSED_SCHEMA), CLEANSED_ARRIVAL), skipped
+
+
+def withdraw_run(curated: CuratedTable, cleansed: DataFrame, run_id: int, loaded_from: int, aside_dir: str,
+                 work_dir: str) -> list[int]:
+    """Undo the load of one cleansed run, as if it had never been delivered.
+
+    The run is set aside under ``aside_dir`` first, so that later loads (of ``without_set_aside``) skip it. Each
+    key that it delivered then gets the latest row of the other runs, or the row it had in the table's version ``loaded_from``, the
+    last one before the cleansed runs were loaded, or none. Returns the months rewritten, those of these keys. Withdrawing a
+    run twice, or one without rows, changes nothing; one that was stopped is completed by another.
+    """
+    spark = curated.spark
+    keys = _stage(spark, cleansed.where(F.col("run_id") == run_id).select(*KEY).distinct(), f"{work_dir}/withdrawn-keys")
+    if keys.isEmpty():
+        return []
+    set_aside(spark, aside_dir, run_id)
+    others = without_set_aside(cleansed, aside_dir).join(keys, KEY, "left_semi")
+    latest = dedup_keep_last(others, order=CLEANSED_ARRIVAL)
+    before = curated.read(version=loaded_from).join(keys, KEY, "left_semi")
+    both = latest.withColumn("_loaded", F.lit(1)).unionByName(before.withColumn("_loaded", F.lit(0)))
+    rows = _stage(spark, dedup_keep_last(both, order=["_loaded"]), f"{work_dir}/restored")
+    return curated.replace_keys(keys, rows)
+
+
+@dataclass
+class RepairResult:
+    requests: DataFrame
+    filled: int
+    hours_missing: DataFrame
+
+
+def repair_series(spark: SparkSession, cities: DataFrame, curated: CuratedTable, transport, landing_dir: str,
+                  work_dir: str, landing_run: int) -> RepairResult:
+    """Fill the holes inside each configured city's series from the archive.
+
+    Only days with missing hours, or with hours that hold no measure, are requested, and the answers are landed
+    append-only under ``landing_run``. An answered hour with at least one measure goes in where the
+    table has no row or an empty one, between the city's first and last hour; every other
+    row stays. Returns the requests, the number of hours filled and, by city, those still missing.
+    """
+    requests = _stage(spark, repair_requests(curated.read(), cities), f"{work_dir}/requests")
+    answers = _stage(spark, fetch_history(requests, transport, landing_run), f"{work_dir}/answers")
+    write_landing(successful_responses(answers), landing_dir, landing_run)
+    rows, _ = rows_from_landing(read_landing(spark, landing_dir, runs=[landing_run]), city_from="city_code")
+    latest = dedup_keep_last(rows.where(has_measure()), order=LANDED_ARRIVAL)
+    span = curated.read().groupBy("city_code").agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"))
+    inside = latest.where(has_measure()).join(span, "city_code").where(F.col("timestamp").between(F.col("_from"), F.col("_to")))
+    held = curated.read().where(has_measure()).select(*KEY)
+    fills = inside.join(held, KEY, "left_anti").drop("_from", "_to")
+    filled = curated.merge(fills).batch_keys
+    asked = curated.read().join(cities.select("city_code"), "city_code", "left_semi")
+    left = _stage(spark, hours_missing(asked), f"{work_dir}/hours-missing")
+    log.info("repair run %s filled %d hours", landing_run, filled)
+    return RepairResult(requests, filled, left)
+
+
 def upsert_landed(curated: CuratedTable, landed: DataFrame) -> tuple[int, DataFrame]:
     """Upsert the rows of every valid landed document (``*_raw.json`` names; city from the
     name) into curated. Returns the batch key count and the rejected documents."""

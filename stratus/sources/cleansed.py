@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.session import new_run_dir
 from stratus.sources.landing import path_exists
 from stratus.sources.tables import normalize_measures
 
@@ -80,6 +81,22 @@ def scan_cleansed(spark: SparkSession, cleansed_dir: str, schema: T.StructType,
         held = df.select(decoded.alias("_path")).groupBy("_path").agg(F.count(F.lit(1)).alias("_held"))
         read = read.join(held, "_path").where("_read = _held")
     whole = read.select("_path")
-    unread = files.join(whole, files["path"] == whole["_path"], "left_anti")
+    # Stored, so that every file is read once to find them and not again with each use of the rows.
+    found = f"{new_run_dir(spark, 'unread-files')}/paths"
+    files.join(whole, files["path"] == whole["_path"], "left_anti").write.parquet(found)
+    unread = spark.read.schema("path string").parquet(found)
     rows = located.join(unread.select(F.col("path").alias("_path")), "_path", "left_anti")
     return CleansedScan(normalize_measures(rows.select(*names)), unread)
+
+
+def set_aside(spark: SparkSession, aside_dir: str, run_id: int) -> None:
+    """Note under ``aside_dir`` that the rows of ``run_id`` are not to be loaded any more."""
+    spark.createDataFrame([(run_id,)], "run_id long").coalesce(1).write.mode("append").parquet(aside_dir)
+
+
+def without_set_aside(rows: DataFrame, aside_dir: str) -> DataFrame:
+    """The rows of all runs but those noted under ``aside_dir``."""
+    spark = rows.sparkSession
+    if not path_exists(spark, aside_dir):
+        return rows
+    return rows.join(spark.read.schema("run_id long").parquet(aside_dir), "run_id", "left_anti").select(*rows.columns)

@@ -23,13 +23,17 @@ def _numbers(fs, path) -> list[int]:
     return [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()] if fs.exists(path) else []
 
 
-def current_version(spark: SparkSession, root: str) -> dict[str, str] | None:
-    """What the latest version says, or None before the first one."""
-    fs, path = _folder(spark, root)
-    numbers = _numbers(fs, path)
-    if not numbers:
+def latest_number(spark: SparkSession, root: str) -> int | None:
+    """The number of the latest version, or None before the first one."""
+    return max(_numbers(*_folder(spark, root)), default=None)
+
+
+def current_version(spark: SparkSession, root: str, number: int | None = None) -> dict[str, str] | None:
+    """What the latest version says, or the one with ``number``; None before the first one."""
+    number = latest_number(spark, root) if number is None else number
+    if number is None:
         return None
-    lines = spark.read.text(f"{root}/_versions/{max(numbers)}", wholetext=True).first()
+    lines = spark.read.text(f"{root}/_versions/{number}", wholetext=True).first()
     return json.loads(lines[0])
 
 
