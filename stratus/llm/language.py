@@ -23,6 +23,7 @@ from stratus.llm.words import slices, text_bytes
 WIDTHS = (2, 3, 4)
 WINDOW = 192
 LEAST_ROWS = 20
+PASSAGES = 8
 UNKNOWN = "und"
 
 
@@ -105,7 +106,8 @@ def fit_language(labelled: DataFrame, sample_rows: int = 4000) -> ByteNetwork |
     """Train on about ``sample_rows`` rows of ``doc_id, text, lang``, chosen by the hash of their id.
 
     Every language gives equally many, or all it has if those are fewer, so that a rare one is learned too;
-    none gives less than about ``LEAST_ROWS`` of its rows, however many languages there are. Of each row, 1,000 characters from a place that the hash picks are used. Rows without text or
+    none gives less than about ``LEAST_ROWS`` of its rows, however many languages there are. The network trains on windows: ``PASSAGES``
+    passages as long as a window are drawn from the whole of each text, one from each of as many equal parts. Rows without text or
     language are left out; without any row there is no network (None).
     """
     labelled = labelled.where("lang is not null and length(trim(text)) > 0")
@@ -118,11 +120,14 @@ def fit_language(labelled: DataFrame, sample_rows: int = 4000) -> ByteNetwork |
         left -= taken
         bounds.append((lang, (1 << 40) * taken // n))
     bounds = labelled.sparkSession.createDataFrame(bounds, "lang string, bound long")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - 1000)).cast("int") + 1
+    part = F.length("text") / PASSAGES
+    starts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.least(
+        F.floor(part * (i + F.pmod(F.xxhash64("doc_id", i), F.lit(1000)) / 1000)), F.greatest(F.length("text") - WINDOW, F.lit(0))
+    ).cast("int") + 1)
     rows = (
         labelled.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("bound"))
-        .select("doc_id", F.col("text").substr(start, F.lit(1000)).alias("text"), "lang")
-        .toPandas().sort_values(["doc_id", "lang", "text"])
+        .select(F.explode(F.array_distinct(F.transform(starts, lambda at: F.col("text").substr(at, F.lit(WINDOW))))).alias("text"), "lang")
+        .toPandas().sort_values(["lang", "text"])
     )
     return train_network(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
 

@@ -66,7 +66,8 @@ def settle(share: np.ndarray, size: np.ndarray, draws: np.ndarray) -> tuple[np.n
 
 
 def _settled(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["draw", "size", "node"], kind="stable").reset_index(drop=True)
+    order = [c for c in ("draw", "size", "node", "doc_id") if c in rows]
+    rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
     share, held = settle(rows["share"].to_numpy(float), rows["size"].to_numpy(float), rows["draw"].to_numpy(float))
     return rows.assign(share=share, open=np.arange(len(rows)) == held)
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -241,6 +242,33 @@ def test_pipeline_stages_keep_clean_documents(spark, docs):
     assert {r[0] for r in docs.select("doc_id").collect()} - {r[0] for r in first.select("doc_id").collect()} == {78, 79, 80, 81}
 
 
+CLASHING = ["copy", "copies", "starts", "score", "lang_pred", "kept", "n_words", "n_removed", "share", "size", "row_id", "a b.c"]
+
+
+def test_pipeline_stages_keep_columns_of_their_own_names(spark, docs):
+    """Every stage but the last gives back the values of extra columns that share a name with its own."""
+    marked = docs.select("doc_id", "text", "lang", "source", "n_chars", *[F.concat_ws("-", F.lit(c), "doc_id").alias(c) for c in CLASHING])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, marked, "")
+        assert out.columns == marked.columns, name
+        rows = out.select("doc_id", *[f"`{c}`" for c in CLASHING]).collect()
+        assert rows and all(r[c] == (c if r[0] is None else f"{c}-{r[0]}") for r in rows for c in CLASHING), name
+
+
+def test_pipeline_stages_take_an_empty_table(spark, nothing):
+    out = nothing.select("doc_id", "text", "lang", "source", "n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        out = corpus_pipeline.staged(stage(spark, out, ""), "stage")
+        assert out.count() == 0
+
+
+def test_language_is_noted_where_it_is_missing(spark):
+    rows = [(i, " ".join(VOCABULARY[g][(i * k) % 10] for k in range(1, 40)), g) for i in range(100) for g in ("en", "es")]
+    rows = [(n, t, None if i >= 90 else g) for n, (i, t, g) in enumerate(rows)]
+    out = corpus_pipeline.drop_unknown_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"]: r["lang"] for r in out.collect()} == {n: ("en", "es")[n % 2] for n in range(200)}
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "clean text", None), (2, "ñandú", None), (3, "12 !!", None), (4, None, None)]
     kept = corpus_pipeline.drop_unknown_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
