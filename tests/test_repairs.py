@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import stratus.sources.curated as curated_module
 from stratus.config import CLEANSED_ARRIVAL
 from stratus.operators.climate import degree_days, typical_year
+from stratus.operators.dashboard import city_kpis
 from stratus.operators.deliveries import reading_history
 from stratus.operators.series import hours_missing
 from stratus.plans import jobs
@@ -23,6 +24,7 @@ from stratus.schemas import CITY_SCHEMA, CLEANSED_SCHEMA, CURATED_SCHEMA, RESPON
 from stratus.sources.archive import RecordedArchive
 from stratus.sources.cleansed import without_set_aside
 from stratus.sources.curated import CuratedTable
+from stratus.sources.figures import FigureStore
 
 T0 = dt.datetime(2024, 1, 31, 20)
 
@@ -211,3 +213,20 @@ def test_typical_year_and_degree_days_equal_plain_versions(spark):
     cold = {r["month"]: (r["days"], r["heating"], r["cooling"]) for r in degree_days(curated).collect()}
     march = [t for d, t in means.items() if (d.year, d.month) == (2020, 3)]
     assert cold[dt.date(2020, 3, 1)] == (30, sum(18 - t for t in march if t < 18), sum(t - 18 for t in march if t > 18))
+
+
+# Figures after every run
+
+
+def test_figures_follow_every_run_and_repeated_loads_change_none(spark, scratch):
+    curated = CuratedTable(spark, f"{scratch}/curated", f"{scratch}/work", arrival=[("run_id", "bigint"), ("source_file", "string"), ("pos", "int")])
+    figures = FigureStore(curated, f"{scratch}/figures")
+    runs = {1: delivered(spark, ("a", 0, 10.0, 1), ("a", 900, 30.0, 1), ("b", 0, 1.0, 1)), 2: delivered(spark, ("a", 900, None, 2)), 3: delivered(spark, ("a", 0, 20.0, 3)).withColumn("wind_speed", F.lit(1.0))}
+    for run, rows in runs.items():
+        figures.load(run, rows)
+    expected = [(1, "a", 2, 30.0, 20.0, 50.0, 3.0), (1, "b", 1, 1.0, 1.0, 50.0, 3.0), (2, "a", 2, None, 10.0, 50.0, 3.0), (3, "a", 2, None, 20.0, 50.0, 3.0)]
+    assert sorted(map(tuple, figures.by_run().collect()), key=str) == expected
+    figures.load(2, runs[2])
+    assert sorted(map(tuple, figures.by_run().collect()), key=str) == expected
+    last = {r["city_code"]: tuple(r) for r in city_kpis(curated.read()).collect()}
+    assert last["a"] == ("a", None, 20.0, 50.0, 3.0)
