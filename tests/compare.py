@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["city_registry", "archive_responses", "cleansed_readings", "curated_hourly"]
+TABLES = ["events", "city_registry", "archive_responses", "cleansed_readings", "curated_hourly"]
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
