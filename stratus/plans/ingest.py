@@ -69,6 +69,18 @@ def run_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.read()
 
 
+def parallel_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated after two overlapping loads, one of the even and one of the odd hours of all cleansed rows."""
+    curated = _curated_from_snapshot(spark, tables_dir, new_run_dir(spark, "parallel_loads"))
+    cleansed = cleansed_readings(spark, tables_dir)
+    even = F.hour("timestamp") % 2 == 0
+    for outcome in jobs.parallel_loads(curated, [cleansed.where(even), cleansed.where(~even)], CLEANSED_ARRIVAL):
+        if isinstance(outcome, Exception):
+            raise outcome
+        log.info("one of the loads brought %d keys", outcome)
+    return curated.read()
+
+
 def upsert_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the rows of every valid landed document into curated."""
     run = new_run_dir(spark, "upsert_curated")
@@ -227,6 +239,8 @@ latest AS (SELECT city_code, timestamp, latitude, longitude, temperature, humidi
            WHERE rn = 1)
 """ + _UPSERTED
 
+PARALLEL_LOADS_SQL = RUN_LOAD_SQL
+
 RUN_EXTRACT_SQL = """
 SELECT response_id, run_id, city_code, start_date, end_date, payload FROM archive_responses
 WHERE city_code IN (SELECT city_code FROM city_registry) AND coalesce(status = 200, false)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import count
+from threading import Barrier
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,6 +136,25 @@ def run_load(curated: CuratedTable, batch: DataFrame, order: list[str]) -> int:
     return curated.merge(batch, order, stage=False).batch_keys
 
 
+def parallel_loads(curated: CuratedTable, batches: list[DataFrame], order: list[str]) -> list[int | Exception]:
+    """Load several batches at the same time, as a scheduled and a manual load may overlap.
+
+    All start before any ends. Readers see each load whole or not at all, and no load undoes another. Returns each one's number of distinct
+    keys, or the error that stopped it: such a load leaves no row and does not touch the others.
+    """
+    ready = Barrier(len(batches))
+
+    def load(batch: DataFrame) -> int:
+        ready.wait()
+        return run_load(curated, batch, order)
+
+    with ThreadPoolExecutor(len(batches)) as pool:
+        loads = [pool.submit(load, batch) for batch in batches]
+    for failed in filter(None, (done.exception() for done in loads)):
+        log.warning("a load failed: %s", failed)
+    return [done.exception() or done.result() for done in loads]
+
+
 def load_mixed_files(curated: CuratedTable, folder: str, work_dir: str) -> tuple[int, DataFrame]:
     """Load the cleansed Parquet files under ``folder``, whose columns and types may differ, as one batch.
 

@@ -1,9 +1,12 @@
 """Publishing new data in one atomic step.
 
-New folders are written beside those in use. A version, a small numbered file under ``_versions``,
-then names the folders that count, and appears by a rename. A job that stops before that leaves
+New folders are written beside those in use. A version, a small numbered folder under ``_versions``
+with one file, then names the folders that count, and appears by a rename. A job that stops before that leaves
 the last version as it was; the folders it left behind are never read. Replaced folders stay, for
-readers that still use them, until the storage's owner removes them. One writer at a time.
+readers that still use them, until the storage's owner removes them.
+
+Of several writers that want the same number, one gets it: a folder that holds a file is never replaced by a
+rename, on local disks and on HDFS. Object stores without renames allow one writer at a time only.
 """
 
 from __future__ import annotations
@@ -29,24 +32,35 @@ def latest_number(spark: SparkSession, root: str) -> int | None:
 
 
 def current_version(spark: SparkSession, root: str, number: int | None = None) -> dict[str, str] | None:
-    """What the latest version says, or the one with ``number``; None before the first one."""
+    """What the latest version says, or the one with ``number``; None before the first one, which has number 1."""
     number = latest_number(spark, root) if number is None else number
-    if number is None:
+    if not number:
         return None
     lines = spark.read.text(f"{root}/_versions/{number}", wholetext=True).first()
     return json.loads(lines[0])
 
 
-def publish_version(spark: SparkSession, root: str, content: dict[str, str]) -> None:
-    """Make ``content`` the latest version."""
+def publish_version(spark: SparkSession, root: str, content: dict[str, str], after: int | None = None) -> bool:
+    """Make ``content`` the latest version.
+
+    With ``after``, only if that is still the number of the latest one (0 for none): False tells that another writer came
+    first. Without it, that is an error.
+    """
     fs, path = _folder(spark, root)
     new = spark._jvm.org.apache.hadoop.fs.Path
-    draft = new(path, f".{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    out.write(bytearray(json.dumps(content).encode()))
-    out.close()
-    if not fs.rename(draft, new(path, str(max(_numbers(fs, path), default=0) + 1))):
+    latest = max(_numbers(fs, path), default=0)
+    name = uuid.uuid4().hex
+    published = after in (None, latest)
+    if published:
+        draft, version = new(path, f".{name}"), new(path, str(latest + 1))
+        out = fs.create(new(draft, name), False)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        # A rename onto a folder that is there already puts the draft into it, or fails.
+        published = fs.rename(draft, version) and fs.exists(new(version, name))
+    if not published and after is None:
         raise RuntimeError(f"another writer has published to {root}")
+    return published
 
 
 def child_folders(spark: SparkSession, path: str) -> list[str]:
