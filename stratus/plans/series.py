@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import series as ops
+from stratus.operators import regions, series as ops
 from stratus.sources.tables import city_registry, curated_hourly
 
 
@@ -23,6 +23,12 @@ def heat_spells(spark: SparkSession, tables_dir: str, threshold: float = 30.0, m
     return ops.heat_spells(curated_hourly(spark, tables_dir), threshold, min_days)
 
 
+def regional_heat_waves(spark: SparkSession, tables_dir: str, threshold: float = 30.0, reach_km: float = 1000.0) -> DataFrame:
+    """How far, how long and how hot heat spread over neighbouring cities."""
+    waves = regions.regional_heat_waves(curated_hourly(spark, tables_dir), city_registry(spark, tables_dir), threshold, reach_km)
+    return waves.select("first_day", "first_city", "last_day", "cities", "city_days", "peak")
+
+
 def find_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holes in each city's hourly series."""
     return ops.find_gaps(curated_hourly(spark, tables_dir))
@@ -77,6 +83,29 @@ SELECT city_code, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS
 FROM s WHERE m GROUP BY city_code, run HAVING count(*) >= 3
 """
 
+# Day by day: every hot day takes the smallest label among the days linked to it until none changes.
+REGIONAL_HEAT_WAVES_SQL = """
+WITH RECURSIVE hot AS (
+  SELECT city_code, CAST(timestamp AS DATE) AS day, max(temperature) AS peak FROM curated_hourly
+  WHERE city_code IN (SELECT city_code FROM city_registry) GROUP BY 1, 2 HAVING max(temperature) >= 30.0),
+numbered AS (SELECT *, row_number() OVER (ORDER BY day, city_code) AS id FROM hot),
+near AS (SELECT a.city_code AS a, b.city_code AS b FROM city_registry a JOIN city_registry b ON a.city_code <> b.city_code
+         WHERE 2 * 6371.0 * asin(sqrt(least(1.0, power(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(b.lon - a.lon) / 2), 2)))) <= 1000.0),
+links AS (
+  SELECT x.id AS a, y.id AS b FROM numbered x JOIN numbered y ON x.city_code = y.city_code AND abs(x.day - y.day) = 1
+  UNION ALL
+  SELECT x.id, y.id FROM numbered x JOIN near ON near.a = x.city_code JOIN numbered y ON y.city_code = near.b AND y.day = x.day),
+labels(id, wave) USING KEY (id) AS (
+  SELECT id, id FROM numbered
+  UNION
+  SELECT l.b, min(t.wave) FROM labels t JOIN links l ON l.a = t.id JOIN recurring.labels r ON r.id = l.b
+  WHERE t.wave < r.wave GROUP BY l.b)
+SELECT f.day AS first_day, f.city_code AS first_city, max(n.day) AS last_day, count(DISTINCT n.city_code) AS cities,
+       count(*) AS city_days, max(n.peak) AS peak
+FROM labels JOIN numbered n ON n.id = labels.id JOIN numbered f ON f.id = labels.wave GROUP BY 1, 2
+"""
+
 _GAPS = """
 SELECT city_code, prev + INTERVAL 1 HOUR AS gap_start, timestamp - INTERVAL 1 HOUR AS gap_end,
        CAST(floor(date_diff('second', prev, timestamp) / 3600) - 1 AS BIGINT) AS missing_hours
