@@ -24,6 +24,7 @@ from stratus.llm.ngram_join import similar_groups
 from stratus.llm.quality import fit_quality, score_quality
 from stratus.llm.repeats import remove_repeats
 from stratus.llm.sharding import shard_documents
+from stratus.llm.tables import may_be_in
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, root string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -233,6 +234,12 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
 
 
+def test_listed_rows_are_told_from_nearly_all_others(spark):
+    rows, listed = spark.range(-5000, 5000), spark.range(-5000, 5000, 40)
+    found = {r[0] for r in rows.where(may_be_in(listed, "id")).collect()}
+    assert found >= set(range(-5000, 5000, 40)) and len(found) < 260
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs):
     out = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
