@@ -240,6 +240,11 @@ def test_listed_rows_are_told_from_nearly_all_others(spark):
     assert found >= set(range(-5000, 5000, 40)) and len(found) < 260
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark, docs):
+    plan = corpus_pipeline.drop_near_copies(spark, docs.where("doc_id != 5"), "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join LeftAnti") == plan.count("Join") == 1
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs):
     out = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
