@@ -60,7 +60,7 @@ def test_city_kpis_reads_only_the_columns_it_uses(spark, tables_small):
     assert schemas and all("latitude" not in s and "longitude" not in s for s in schemas), plan
 
 
-@pytest.mark.parametrize("reduce", [deliveries.dedup_keep_last, deliveries.conflicting_deliveries], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("reduce", [deliveries.dedup_keep_last, deliveries.conflicting_deliveries, deliveries.reading_history], ids=lambda q: q.__name__)
 def test_rows_are_not_sorted_where_files_are_read(spark, tables_small, reduce):
     above, below = reduce(spark, tables_small)._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)
     assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
