@@ -230,3 +230,26 @@ def test_figures_follow_every_run_and_repeated_loads_change_none(spark, scratch)
     assert sorted(map(tuple, figures.by_run().collect()), key=str) == expected
     last = {r["city_code"]: tuple(r) for r in city_kpis(curated.read()).collect()}
     assert last["a"] == ("a", None, 20.0, 50.0, 3.0)
+
+
+def test_figures_of_many_runs_at_once_equal_those_of_one_after_another(spark, scratch):
+    """Made-up winds, so that peaks are replaced after any number of runs, and hours in two months."""
+    rng = random.Random(5)
+    kinds = [("run_id", "bigint"), ("source_file", "string"), ("pos", "int")]
+    rows = [("ab"[rng.randrange(2)], dt.datetime(2024, rng.choice([1, 2]), 1, rng.randrange(4)), 0.0, 0.0, rng.choice([None, 1.0, 2.0, 5.0]), float("nan"),
+             0.0, rng.choice([None, *map(float, range(30))]), run, "s", pos) for run in range(1, 24) for pos in range(rng.randrange(1, 5))]
+    held, expected = {}, {}
+    for run in range(1, 24):
+        mine = [r for r in rows if r[8] == run]
+        held |= {r[:2]: r for r in mine}
+        for city in {r[0] for r in mine}:
+            own = sorted(r for k, r in held.items() if k[0] == city)
+            warm, wind = [r[4] for r in own if r[4] is not None], [r[7] for r in own if r[7] is not None]
+            expected[run, city] = (len(own), own[-1][4], sum(warm) / len(warm) if warm else None, None, max(wind, default=None))
+    cleansed = spark.createDataFrame(rows, CLEANSED_SCHEMA)
+    curated = CuratedTable(spark, f"{scratch}/curated", f"{scratch}/work", arrival=kinds)
+    figures = FigureStore(curated, f"{scratch}/figures")
+    for part in ("run_id <= 15", "run_id > 15", "run_id > 10"):
+        figures.load_runs(cleansed.where(part))
+        done = {(r[0], r[1]): tuple(r)[2:] for r in figures.by_run().collect()}
+        assert done == {k: v for k, v in expected.items() if k[0] <= (15 if part == "run_id <= 15" else 23)}
