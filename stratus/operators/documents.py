@@ -129,6 +129,19 @@ def flatten_documents(valid: DataFrame, city_code: Column, carry: list[str]) ->
     )
 
 
+def documents_within(responses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The answers that may hold an hour of their city's days, ``_from`` to ``_to`` in ``ranges``.
+
+    Only the times are read, which takes much less than validation. Every valid document with such an hour is kept; those kept are not validated.
+    """
+    times = F.from_json("payload", "hourly struct<time array<string>>", _NUMBERS_ONLY).getField("hourly").getField("time")
+    dated = responses.withColumn("_times", times)
+    days = ranges.select(F.col("city_code").alias("_city"), F.col("_from").cast("string").alias("_first"), F.col("_to").cast("string").alias("_last"))
+    overlap = (F.array_max("_times") >= F.col("_first")) & (F.left(F.array_min("_times"), F.lit(10)) <= F.col("_last"))
+    # One row for each city is sent to the tasks, so that payloads are not shuffled.
+    return dated.join(F.broadcast(days), (F.col("city_code") == F.col("_city")) & overlap, "left_semi").drop("_times")
+
+
 def landed_documents(responses: DataFrame) -> DataFrame:
     """The answers that reach the landing layer: HTTP 200 under a ``*_raw.json`` name."""
     return responses.where(F.coalesce(F.col("status") == 200, F.lit(False)) & is_landing_file("file_name"))

@@ -22,6 +22,7 @@ from stratus.config import CLEANSED_ARRIVAL, HISTORY_START, KEY, LANDED_ARRIVAL
 from stratus.functions import city_code_from_file, is_landing_file
 from stratus.operators.deliveries import dedup_keep_last, upsert_change_report
 from stratus.operators.documents import (
+    documents_within,
     flatten_documents,
     is_ok_answer,
     landed_documents,
@@ -265,8 +266,10 @@ def run_catchup(spark: SparkSession, cities: DataFrame, curated: CuratedTable, t
     answers = _stage(spark, fetch_history(plan, transport, landing_run), f"{work_dir}/answers")
     write_landing(successful_responses(answers), landing_dir, landing_run)
     landed = read_landing(spark, landing_dir, runs=[landing_run])
-    rows, rejected = rows_from_landing(landed, city_from="city_code")
+    _, rejected = rows_from_landing(landed, city_from="city_code")
     ranges = plan.select("city_code", F.col("start_date").alias("_from"), F.col("end_date").alias("_to"))
+    # Most of a recorded history is older than the days asked for: such documents are not parsed whole.
+    rows, _ = rows_from_landing(documents_within(landed, ranges), city_from="city_code")
     dated = rows.join(ranges, "city_code")
     day = F.to_date("timestamp")
     batch = dated.where((day >= F.col("_from")) & (day <= F.col("_to"))).drop("_from", "_to")

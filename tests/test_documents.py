@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from stratus.operators.documents import landed_documents, rows_from_landing, with_validation
+from stratus.operators.documents import documents_within, landed_documents, rows_from_landing, with_validation
 from stratus.schemas import RESPONSE_SCHEMA
 
 BASE = {
@@ -168,3 +168,19 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     assert rejected.count() == 0
     assert got == [dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]
     assert kept == 1
+
+
+def test_only_documents_with_hours_of_the_asked_days_are_kept(spark):
+    # Made-up answers: the asked days are 5 to 6 March for A only.
+    def dated(*times, city="A"):
+        return city, json.dumps({"latitude": 1.0, "longitude": 2.0, "hourly": {"time": list(times), "temperature_2m": [1.0] * len(times)}})
+
+    answers = [
+        dated("2024-03-04T23:00"), dated("2024-03-04T23:00", "2024-03-05T00:00"), dated("2024-03-06T23:00"), dated("2024-03-07T00:00"),
+        ("A", dated("2024-03-05T01:00")[1].replace("2024", "\\u0032024")), dated(), ("A", "no json"), ("A", None), dated("2024-03-05T00:00", city="B"),
+    ]
+    rows = spark.createDataFrame([(i, *a) for i, a in enumerate(answers)], "response_id long, city_code string, payload string")
+    ranges = spark.createDataFrame([("A", dt.date(2024, 3, 5), dt.date(2024, 3, 6))] * 2, "city_code string, _from date, _to date")
+    kept = documents_within(rows, ranges)
+    assert kept.columns == rows.columns
+    assert sorted(r["response_id"] for r in kept.collect()) == [1, 2, 4]
