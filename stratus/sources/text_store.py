@@ -48,7 +48,7 @@ def migrate_text_store(curated: CuratedTable, store: DataFrame, order: list[str]
     for row in aside.toLocalIterator():
         log.warning("set aside %d rows of %s: their hour cannot be read", row["rows"], row["city_code"])
     typed = store.where(readable).withColumn("timestamp", hour)
-    keys = curated.merge(typed, order, stage=False).batch_keys
+    keys = curated.merge(typed, order).batch_keys
     merged = typed.count() - keys
     log.info("stored %d hours; %d rows gave way to a later one of the same hour", keys, merged)
     return Migration(keys, merged, aside)

stream_daily_summary: read each merged batch once

Symptom: Every merge into a keyed table went through its batch up to five times: to store it, to list its months, to reduce it, to count its keys and to find the days it touched. The reduction itself ran twice, as sampling for the range exchange repeated it.
Evidence: On 5.04 million cleansed readings the query read 46.0 million rows, of which 15.1 million are the delivery of the input. The two stages that reduce a batch ran twice for each delivery.
Fix: A merge first reduces the batch to its latest row per key and stores that, observing keys and months during the write. Everything after it, a merge that has to be repeated included, reads the reduced rows. Merges have no "stage" option any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1414 s, shuffle 5.21 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.22 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6959 -> 5260 s, shuffle 34.39 -> 30.87 GB, spill 0.00 -> 0.00 GB, read 40.78 -> 26.30 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1694 -> 1398 s, shuffle 5.21 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.22 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -113,7 +113,7 @@ def daily_summary(spark: SparkSession, cleansed_dir: str, state_dir: str, out_di
         rows = latest.read(result.months).select(*KEY, *VALUE_COLUMNS)
         daily = daily_city_summary(rows).withColumn(MONTH, month_of(F.col("day")))
         daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(out_dir)
-        touched = batch.select("city_code", F.to_date("timestamp").alias("day")).distinct()
+        touched = result.latest.select("city_code", F.to_date("timestamp").alias("day")).distinct()
         fresh = spark.read.parquet(out_dir).where(F.col(MONTH).isin(result.months)).drop(MONTH)
         fresh.join(touched, ["city_code", "day"], "left_semi").write.mode("overwrite").parquet(
             f"{state_dir}/updates/batch={batch_id}"

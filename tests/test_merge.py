@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.plans import jobs
 from stratus.sources.curated import CuratedTable
 from stratus.schemas import CURATED_SCHEMA
 from stratus.sources.versions import current_version
@@ -134,6 +135,28 @@ def test_arrival_table_keeps_latest_arrival_whatever_the_batch_order(spark, scra
     assert t.read().where(F.col("seq") == 5).count() == 1
 
 
+def test_load_reads_its_batch_once(spark, table):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    rows = batch(spark, [BASE[0][:4] + (float(i),) + BASE[0][5:] + (i,) for i in range(5)])
+    assert jobs.run_load(table, rows.mapInArrow(counted, rows.schema), ["seq"]) == 1
+    assert read.value == 5
+    assert [r[4] for r in content(table) if r[1] == T0] == [4.0]
+
+
+def test_batch_keys_count_where_the_stored_rows_stay(spark, scratch):
+    t = CuratedTable(spark, os.path.join(scratch, "latest"), os.path.join(scratch, "w"), arrival=[("seq", "bigint")])
+    t.merge(batch(spark, [("A", T0, 0.0, 0.0, 2.0, None, None, None, 5)]))
+    late = [("A", T0, 0.0, 0.0, 1.0, None, None, None, None), ("A", T0, 0.0, 0.0, 3.0, None, None, None, 3), ("B", T0, 0.0, 0.0, 1.0, None, None, None, None)]
+    assert t.merge(batch(spark, late + late)).batch_keys == 2
+    assert sorted((r["city_code"], r["temperature"]) for r in t.read().collect()) == [("A", 2.0), ("B", 1.0)]
+
+
 def _layout_by_hand(path):
     """Rows, cities, files and bytes per month folder, read file by file with pyarrow."""
     import pyarrow.parquet as pq

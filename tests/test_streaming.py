@@ -7,7 +7,7 @@ import json
 import os
 
 from stratus.plans import jobs
-from stratus.schemas import RESPONSE_SCHEMA
+from stratus.schemas import CLEANSED_SCHEMA, RESPONSE_SCHEMA
 from stratus.sources.curated import CuratedTable
 from stratus.sources.landing import read_landing, write_landing
 from stratus.streaming import jobs as streams
@@ -48,6 +48,20 @@ def test_stream_matches_batch_and_resumes(spark, scratch):
     assert [r["reason"] for r in streams.read_quarantine(spark, os.path.join(scratch, "q")).collect()] == ["not_json"]
 
 
+def test_daily_summary_tells_the_days_of_each_delivery(spark, scratch):
+    def deliver(run, *rows):
+        made = [(c, dt.datetime(2024, 1, d, 5), 1.0, 2.0, t, None, 0.5, 3.0, run, f"{c}-{run}", i) for i, (c, d, t) in enumerate(rows)]
+        spark.createDataFrame(made + made, CLEANSED_SCHEMA).write.mode("append").parquet(f"{scratch}/in")
+        streams.daily_summary(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/daily", f"{scratch}/ck").awaitTermination()
+
+    found = lambda df: {(r["city_code"], r["day"].day): (r["hours"], r["t_max"]) for r in df.collect()}
+    deliver(2, ("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0))
+    deliver(1, ("a", 1, 9.0), ("b", 3, 4.0), ("b", 3, None))  # late: day 1 keeps its newer value
+    assert found(spark.read.parquet(f"{scratch}/state/updates/batch=1")) == {("a", 1): (1, 1.0), ("b", 3): (1, None)}
+    assert found(streams.read_daily_summary(spark, f"{scratch}/daily")) == {
+        ("a", 1): (1, 1.0), ("a", 2): (1, 2.0), ("b", 1): (1, 3.0), ("b", 3): (1, None)}
+
+
 def test_only_the_newest_hour_of_each_city_is_compared(spark):
     hour = lambda h: dt.datetime(2024, 1, 1, h)
     rows = [("a", hour(1), 1), ("a", hour(2), 2), ("a", hour(2), 3), (None, hour(1), 4), (None, None, 5), ("b", None, 6)]
