@@ -48,6 +48,16 @@ def test_failing_load_leaves_the_others_whole(spark, scratch):
     assert _held(table) == {(city, 1, h): float(h) for city in "ac" for h in range(6)}
 
 
+def test_loads_of_the_same_months_are_each_written_once(spark, scratch, monkeypatch):
+    table = CuratedTable(spark, f"{scratch}/curated", f"{scratch}/work")
+    write, written = table._write, []
+    monkeypatch.setattr(table, "_write", lambda df: written.append(df) or write(df))
+    batches = [_rows(spark, *[(city, month, h, float(h)) for month in (1, 2) for h in range(6)]) for city in "abc"]
+    assert jobs.parallel_loads(table, batches, []) == [12, 12, 12]
+    assert len(written) == 3
+    assert _held(table) == {(city, month, h): float(h) for city in "abc" for month in (1, 2) for h in range(6)}
+
+
 def test_a_version_number_is_given_once(spark, scratch):
     assert publish_version(spark, scratch, {"by": "first"}, 0)
     assert not publish_version(spark, scratch, {"by": "second"}, 0)
